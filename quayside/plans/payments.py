@@ -10,6 +10,7 @@ session's shared checkpoint folder and return what they read back from it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -247,21 +248,16 @@ def window_copy(spark: SparkSession, source_dir: str) -> DataFrame:
     return copy_window(warehouse, table(spark, source_dir, "payment"), MAY_2007)
 
 
-def load_window(warehouse: Warehouse, payment: DataFrame, window: tuple[datetime, datetime],
-                step: str | None = None, update: str = "first_diff") -> dict[str, str]:
-    """One window of the fact job: extract to CSV, checked landing load, mirror into the
-    batch table, upsert into the fact table.
+def apply_batch(warehouse: Warehouse, landing: Callable[[], DataFrame], name: str,
+                update: str = "first_diff") -> dict[str, str]:
+    """One batch of the fact job: checked landing rows (from ``landing()``), mirror into
+    the batch table, upsert into the fact table.
 
     All three new versions are written and checked first and committed together at
-    the end, so a run stopped part-way changes no table. With a ``step`` name each
-    stage is resumable (see :meth:`Warehouse.step`)."""
+    the end, so a run stopped part-way changes no table. Each stage is a resumable
+    step named after ``name`` (see :meth:`Warehouse.step`), so a rerun continues where
+    the stopped run left off."""
     spark = warehouse.spark
-    name = step or f"window-{window[0]:%Y%m%d}-{window[1]:%Y%m%d}"
-
-    def landing() -> DataFrame:
-        location, _ = extract_csv(warehouse, "payment", payment_window(payment, window), PAYMENT)
-        return checked_rows(read_csv_text(spark, location, PAYMENT.columns), PAYMENT, "landing.payment")
-
     landing_at = warehouse.step(name, "landing.payment", landing)
 
     def batch() -> DataFrame:
@@ -284,6 +280,18 @@ def load_window(warehouse: Warehouse, payment: DataFrame, window: tuple[datetime
     return locations
 
 
+def load_window(warehouse: Warehouse, payment: DataFrame, window: tuple[datetime, datetime],
+                step: str | None = None, update: str = "first_diff") -> dict[str, str]:
+    """One window of the fact job: extract the window to CSV, load landing with checks,
+    then mirror and upsert (see :func:`apply_batch`)."""
+    def landing() -> DataFrame:
+        location, _ = extract_csv(warehouse, "payment", payment_window(payment, window), PAYMENT)
+        text = read_csv_text(warehouse.spark, location, PAYMENT.columns)
+        return checked_rows(text, PAYMENT, "landing.payment")
+
+    return apply_batch(warehouse, landing, step or f"window-{window[0]:%Y%m%d}-{window[1]:%Y%m%d}", update)
+
+
 def seeded_fact_warehouse(spark: SparkSession, source_dir: str, label: str) -> Warehouse:
     """A fresh provisioned warehouse holding the current batch and fact tables."""
     warehouse = _seeded(spark, source_dir, label,

@@ -101,9 +101,12 @@ class Warehouse:
 
     # -- writes ------------------------------------------------------------------------
 
-    def _write(self, df: DataFrame, table: str) -> str:
+    def _write(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
         location = self._new_version_path(table)
-        df.write.mode("errorifexists").parquet(location)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(location)
         return location
 
     def _same_schema(self, table: str, location: str) -> bool:
@@ -146,11 +149,12 @@ class Warehouse:
         return self.table(table)
 
     def stage(self, table: str, df: DataFrame,
-              check: Callable[[DataFrame], None] | None = None) -> str:
+              check: Callable[[DataFrame], None] | None = None,
+              partition_by: list[str] | None = None) -> str:
         """Write and check a new version of ``table`` without switching readers to it.
 
         Returns its location for :meth:`commit`."""
-        location = self._write(df, table)
+        location = self._write(df, table, partition_by)
         if check is not None:
             check(self.spark.read.parquet(location))
         return location
