@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 # Whitespace allowed around integers and amounts (Java regex class).
 _WS = r"\s*"
 
-INTEGER_TEXT = rf"^{_WS}([+-]?)0*([0-9]+){_WS}$"
-AMOUNT_TEXT = rf"^{_WS}([+-]?)0*([0-9]+)(\.([0-9]+))?{_WS}$"
-TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,6}))?$"
+INTEGER_TEXT = rf"^{_WS}[+-]?[0-9]+{_WS}$"
+AMOUNT_TEXT = rf"^{_WS}[+-]?[0-9]+(\.[0-9]+)?{_WS}$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 
 # Inclusive bounds of the integer types a landing table declares.
 INTEGER_BOUNDS = {
@@ -41,18 +41,20 @@ def _rule(syntax_bad: Column, range_bad: Column) -> Column:
 
 
 def to_integer(text: Column, data_type: T.DataType) -> Converted:
-    """Optional sign and digits, whitespace around allowed; 'range' outside the type."""
+    """Optional sign and digits, whitespace around allowed; 'range' outside the type.
+
+    One pattern test and one cast: Spark's string cast itself trims whitespace and
+    reads the sign and leading zeros, and gives null past 38 digits."""
     lo, hi = INTEGER_BOUNDS[data_type.simpleString()]
     matches = text.rlike(INTEGER_TEXT)
-    sign = F.regexp_extract(text, INTEGER_TEXT, 1)
-    digits = F.regexp_extract(text, INTEGER_TEXT, 2)
-    # More than 19 significant digits cannot fit a bigint: try_cast gives null.
-    number = F.when(F.length(digits) <= 19, F.concat(sign, digits).try_cast("decimal(20,0)"))
+    number = text.try_cast("decimal(38,0)")
     in_range = number.isNotNull() & number.between(F.lit(lo), F.lit(hi))
-    syntax_bad = text.isNotNull() & ~matches
-    range_bad = text.isNotNull() & matches & ~in_range
     value = F.when(matches & in_range, number.try_cast(data_type))
-    return Converted(value, _rule(syntax_bad, range_bad))
+    return Converted(value, _rule(text.isNotNull() & ~matches, text.isNotNull() & ~in_range))
+
+
+# Keeps sign, whole digits and at most three fraction digits of an amount's text.
+AMOUNT_CUT = r"^\s*([+-]?[0-9]+)(\.[0-9]{0,3})?[0-9]*\s*$"
 
 
 def to_decimal(text: Column, data_type: T.DecimalType) -> Converted:
@@ -60,48 +62,31 @@ def to_decimal(text: Column, data_type: T.DecimalType) -> Converted:
 
     'range' when the value rounded to the declared scale does not fit the declared
     precision. Rounding half away from zero to ``s`` places depends only on digit
-    ``s + 1`` after the point, so the fraction is cut to ``s + 1`` digits before
-    rounding, which keeps the arithmetic exact for any length of input.
+    ``s + 1`` after the point, so the text is cut after that digit and cast exactly
+    before rounding, which keeps the result exact for any length of input.
     """
     precision, scale = data_type.precision, data_type.scale
-    int_digits_allowed = precision - scale
     matches = text.rlike(AMOUNT_TEXT)
-    sign = F.regexp_extract(text, AMOUNT_TEXT, 1)
-    whole = F.regexp_extract(text, AMOUNT_TEXT, 2)
-    fraction = F.regexp_extract(text, AMOUNT_TEXT, 4)
-    kept = F.substring(F.rpad(fraction, scale + 1, "0"), 1, scale + 1)
-    # Whole parts longer than the allowed digits plus one cannot round into range.
-    exact = F.when(F.length(whole) <= int_digits_allowed + 1,
-                   F.concat(sign, whole, F.lit("."), kept)
-                   .try_cast(f"decimal({int_digits_allowed + 2 + scale},{scale + 1})"))
+    cut_pattern = AMOUNT_CUT.replace("{0,3}", "{0,%d}" % (scale + 1))
+    exact = F.regexp_replace(text, cut_pattern, "$1$2").try_cast(f"decimal(38,{scale + 1})")
     rounded = F.round(exact, scale)
-    largest = "9" * int_digits_allowed + ("." + "9" * scale if scale else "")
+    largest = "9" * (precision - scale) + ("." + "9" * scale if scale else "")
     in_range = rounded.isNotNull() & (F.abs(rounded) <= F.lit(largest).cast(data_type))
-    syntax_bad = text.isNotNull() & ~matches
-    range_bad = text.isNotNull() & matches & ~in_range
     value = F.when(matches & in_range, rounded.try_cast(data_type))
-    return Converted(value, _rule(syntax_bad, range_bad))
+    return Converted(value, _rule(text.isNotNull() & ~matches, text.isNotNull() & ~in_range))
 
 
 def to_timestamp_ntz(text: Column) -> Converted:
     """'YYYY-MM-DD HH:MM:SS' with an optional point and 1 to 6 fraction digits.
 
     'range' when the fields name no calendar instant (month 13, 30 February, hour 24,
-    second 60). No time zone is applied.
+    second 60): the pattern fixes the layout and the cast, which validates the
+    calendar strictly, gives null for those. No time zone is applied.
     """
     matches = text.rlike(TIMESTAMP_TEXT)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIMESTAMP_TEXT, i)
-
-    seconds = F.concat(part(6), F.lit("."), F.rpad(part(8), 6, "0")).try_cast("decimal(8,6)")
-    instant = F.when(matches & (part(6).try_cast("int") < 60),
-                     F.try_make_timestamp_ntz(part(1).try_cast("int"), part(2).try_cast("int"),
-                                              part(3).try_cast("int"), part(4).try_cast("int"),
-                                              part(5).try_cast("int"), seconds))
-    syntax_bad = text.isNotNull() & ~matches
-    range_bad = text.isNotNull() & matches & instant.isNull()
-    return Converted(F.when(~syntax_bad & ~range_bad, instant), _rule(syntax_bad, range_bad))
+    instant = text.try_cast("timestamp_ntz")
+    value = F.when(matches, instant)
+    return Converted(value, _rule(text.isNotNull() & ~matches, text.isNotNull() & instant.isNull()))
 
 
 def to_bounded_string(text: Column, max_length: int | None) -> Converted:

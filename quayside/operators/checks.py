@@ -27,6 +27,28 @@ def converted(spec: TableSpec, column: str, text: Column | None = None) -> Conve
                    spec.max_lengths.get(column))
 
 
+def value_col(column: str) -> str:
+    return f"_v_{column}"
+
+
+def rule_col(column: str) -> str:
+    return f"_r_{column}"
+
+
+def parse(lines: DataFrame, spec: TableSpec, keep: Sequence[str] = (),
+          columns: Sequence[str] | None = None) -> DataFrame:
+    """Lines with, for each spec column, its text as written plus ``_v_<column>`` (the
+    typed value) and ``_r_<column>`` (the violated rule), computed once per line so
+    later checks reference columns instead of re-deriving them."""
+    columns = list(spec.columns if columns is None else columns)
+    parsed = []
+    for c in columns:
+        conv = converted(spec, c)
+        parsed += [conv.value.alias(value_col(c)), conv.rule.alias(rule_col(c))]
+    texts = [c for c in spec.columns if c not in keep]
+    return lines.select(*keep, *texts, *parsed)
+
+
 def _explode_nonnull(items: list[Column]) -> Column:
     return F.explode(F.array_compact(F.array(*items)))
 
@@ -44,18 +66,20 @@ def type_violations(lines: DataFrame, spec: TableSpec,
                     line_columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
     """One row per non-null field whose text breaks its column's rule, with the rule
     ('syntax', 'range' or 'length') and the text as written."""
-    hits = []
-    for c in spec.columns:
-        rule = converted(spec, c).rule
-        hits.append(F.when(rule.isNotNull(), F.struct(F.lit(c).alias("column_name"),
-                                                      rule.alias("rule"),
-                                                      F.col(c).alias("value"))))
-    return (lines.select(*line_columns, _explode_nonnull(hits).alias("v"))
+    parsed = parse(lines, spec, keep=line_columns)
+    hits = [F.when(F.col(rule_col(c)).isNotNull(),
+                   F.struct(F.lit(c).alias("column_name"), F.col(rule_col(c)).alias("rule"),
+                            F.col(c).alias("value")))
+            for c in spec.columns]
+    return (parsed.select(*line_columns, _explode_nonnull(hits).alias("v"))
             .select(*line_columns, "v.column_name", "v.rule", "v.value"))
 
 
-def _typed_keys(spec: TableSpec) -> list[Column]:
-    return [converted(spec, k).value.alias(k) for k in spec.keys]
+def _keys_usable(keys: Sequence[str]) -> Column:
+    out = F.lit(True)
+    for k in keys:
+        out = out & F.col(k).isNotNull()
+    return out
 
 
 def duplicate_keys(lines: DataFrame, spec: TableSpec, batch_column: str = "batch_id") -> DataFrame:
@@ -64,20 +88,20 @@ def duplicate_keys(lines: DataFrame, spec: TableSpec, batch_column: str = "batch
     Only keys whose text converts cleanly take part, compared as typed values;
     repeated identical lines count as repeats."""
     keys = list(spec.keys)
-    return (lines.select(batch_column, *_typed_keys(spec))
-            .where(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
+    return (lines.select(batch_column, *[converted(spec, k).value.alias(k) for k in keys])
+            .where(_keys_usable(keys))
             .groupBy(batch_column, *keys)
             .agg(F.count(F.lit(1)).alias("lines"))
             .where(F.col("lines") >= 2))
 
 
 def _other_violation(spec: TableSpec) -> Column:
-    """True when the line has a null in a required column or any type violation."""
-    flags = [F.col(c).isNull() for c in spec.not_null]
-    flags += [converted(spec, c).rule.isNotNull() for c in spec.columns]
+    """True when a parsed line has a null in a required column or any type violation."""
     out = F.lit(False)
-    for flag in flags:
-        out = out | flag
+    for c in spec.not_null:
+        out = out | F.col(c).isNull()
+    for c in spec.columns:
+        out = out | F.col(rule_col(c)).isNotNull()
     return out
 
 
@@ -91,12 +115,12 @@ def load_audit(lines: DataFrame, spec: TableSpec, batch_column: str = "batch_id"
     makes all of its lines bad.
     """
     keys = list(spec.keys)
-    per_key = (lines.select(batch_column, *_typed_keys(spec),
-                            _other_violation(spec).cast("int").alias("_bad"))
+    parsed = parse(lines, spec, keep=[batch_column])
+    per_key = (parsed.select(batch_column, *[F.col(value_col(k)).alias(k) for k in keys],
+                             _other_violation(spec).cast("int").alias("_bad"))
                .groupBy(batch_column, *keys)
                .agg(F.count(F.lit(1)).alias("_n"), F.sum("_bad").alias("_m")))
-    key_usable = F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
-    bad = F.when(key_usable & (F.col("_n") >= 2), F.col("_n")).otherwise(F.col("_m"))
+    bad = F.when(_keys_usable(keys) & (F.col("_n") >= 2), F.col("_n")).otherwise(F.col("_m"))
     return (per_key.groupBy(batch_column)
             .agg(F.sum("_n").cast("bigint").alias("lines"), F.sum(bad).cast("bigint").alias("bad_lines"))
             .select(F.col(batch_column), "lines", "bad_lines",
@@ -115,14 +139,12 @@ def quarantine(lines: DataFrame, spec: TableSpec, batch_column: str = "batch_id"
     partitions when it is not.
     """
     keys = list(spec.keys)
+    parsed = parse(lines, spec, keep=line_columns)
     reason_items = [F.when(F.col(c).isNull(), F.lit(f"{c}:null")) for c in spec.not_null]
-    typed = []
-    for c in spec.columns:
-        conv = converted(spec, c)
-        reason_items.append(F.when(conv.rule.isNotNull(), F.concat(F.lit(f"{c}:"), conv.rule)))
-        typed.append(conv.value.alias(c))
-    base = lines.select(*line_columns, *typed,
-                        F.array_compact(F.array(*reason_items)).alias("_reasons"))
+    reason_items += [F.when(F.col(rule_col(c)).isNotNull(), F.concat(F.lit(f"{c}:"), F.col(rule_col(c))))
+                     for c in spec.columns]
+    base = parsed.select(*line_columns, *[F.col(value_col(c)).alias(c) for c in spec.columns],
+                         F.array_compact(F.array(*reason_items)).alias("_reasons"))
     repeated = (duplicate_keys(lines, spec, batch_column)
                 .select(batch_column, *keys, F.lit(True).alias("_repeated")))
     joined = base.join(repeated, on=[batch_column, *keys], how="left")
