@@ -18,6 +18,7 @@ from pyspark.sql.utils import AnalysisException
 from quayside.operators.checks import (duplicate_keys, load_audit, null_violations, quarantine,
                                        type_violations, typed_rows)
 from quayside.plans.common import table
+from quayside.sources.tables import spread
 from quayside.plans.loading import conform, provision
 from quayside.plans.payments import apply_batch, seeded_fact_warehouse
 from quayside.spec import ACTOR, PAYMENT, TableSpec
@@ -26,6 +27,11 @@ from quayside.warehouse import Warehouse
 LINE_META = ["batch_id", "file_id", "line_no"]
 
 
+def extract_lines(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """An extract-line table, spread over the cluster for per-line parsing."""
+    return spread(table(spark, source_dir, name))
+
+
 def batch_order(lines: DataFrame) -> list[int]:
     """Batch ids in the order they were extracted. One small row per batch comes back."""
     rows = (lines.groupBy("batch_id").agg(F.min("extracted_at").alias("first_at"))
@@ -61,42 +67,42 @@ def _key_report(lines: DataFrame, spec: TableSpec) -> DataFrame:
 
 def actor_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Actor extract lines missing a required value, one row per line and column."""
-    return _null_report(table(spark, source_dir, "actor_extract"), ACTOR)
+    return _null_report(extract_lines(spark, source_dir, "actor_extract"), ACTOR)
 
 
 def actor_type_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Actor extract fields that break their column's type or length rule."""
-    return _type_report(table(spark, source_dir, "actor_extract"), ACTOR)
+    return _type_report(extract_lines(spark, source_dir, "actor_extract"), ACTOR)
 
 
 def actor_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Actor ids found on more than one line of the same batch."""
-    return _key_report(table(spark, source_dir, "actor_extract"), ACTOR)
+    return _key_report(extract_lines(spark, source_dir, "actor_extract"), ACTOR)
 
 
 def payment_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment extract lines missing a required value, one row per line and column."""
-    return _null_report(table(spark, source_dir, "payment_extract"), PAYMENT)
+    return _null_report(extract_lines(spark, source_dir, "payment_extract"), PAYMENT)
 
 
 def payment_type_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment extract fields whose text does not convert to the declared type."""
-    return _type_report(table(spark, source_dir, "payment_extract"), PAYMENT)
+    return _type_report(extract_lines(spark, source_dir, "payment_extract"), PAYMENT)
 
 
 def payment_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment ids found on more than one line of the same batch."""
-    return _key_report(table(spark, source_dir, "payment_extract"), PAYMENT)
+    return _key_report(extract_lines(spark, source_dir, "payment_extract"), PAYMENT)
 
 
 def actor_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per actor extract batch: lines, bad lines, accepted, rows loaded."""
-    return load_audit(table(spark, source_dir, "actor_extract"), ACTOR)
+    return load_audit(extract_lines(spark, source_dir, "actor_extract"), ACTOR)
 
 
 def payment_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per payment extract batch: lines, bad lines, accepted, rows loaded."""
-    return load_audit(table(spark, source_dir, "payment_extract"), PAYMENT)
+    return load_audit(extract_lines(spark, source_dir, "payment_extract"), PAYMENT)
 
 
 # -- quarantine --------------------------------------------------------------------------
@@ -130,13 +136,13 @@ def quarantine_lines(warehouse: Warehouse, lines: DataFrame, spec: TableSpec, na
 def payment_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every payment extract line typed or set aside with its reasons."""
     warehouse = Warehouse.fresh(spark, "payment-extract-quarantine")
-    return quarantine_lines(warehouse, table(spark, source_dir, "payment_extract"), PAYMENT, "payment_extract")
+    return quarantine_lines(warehouse, extract_lines(spark, source_dir, "payment_extract"), PAYMENT, "payment_extract")
 
 
 def actor_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every actor extract line typed or set aside with its reasons."""
     warehouse = Warehouse.fresh(spark, "actor-extract-quarantine")
-    return quarantine_lines(warehouse, table(spark, source_dir, "actor_extract"), ACTOR, "actor_extract")
+    return quarantine_lines(warehouse, extract_lines(spark, source_dir, "actor_extract"), ACTOR, "actor_extract")
 
 
 # -- batch-by-batch loads ----------------------------------------------------------------
@@ -165,14 +171,14 @@ def load_batches(warehouse: Warehouse, lines: DataFrame, spec: TableSpec, landin
 def actor_sequence_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load each actor extract batch into landing and refresh the stage dimension."""
     warehouse = Warehouse.fresh(spark, "actor-extract-sequence-load")
-    load_batches(warehouse, table(spark, source_dir, "actor_extract"), ACTOR, "landing.actor", "stage.actor")
+    load_batches(warehouse, extract_lines(spark, source_dir, "actor_extract"), ACTOR, "landing.actor", "stage.actor")
     return warehouse.table("stage.actor")
 
 
 def payment_landing_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load each payment extract batch into landing, keeping the last accepted one."""
     warehouse = Warehouse.fresh(spark, "payment-landing-from-extracts")
-    load_batches(warehouse, table(spark, source_dir, "payment_extract"), PAYMENT, "landing.payment")
+    load_batches(warehouse, extract_lines(spark, source_dir, "payment_extract"), PAYMENT, "landing.payment")
     return warehouse.table("landing.payment")
 
 
@@ -180,7 +186,7 @@ def payment_sequence_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay every accepted payment extract batch through landing, batch-table mirror
     and fact upsert (first-difference rule), from the current warehouse state."""
     warehouse = seeded_fact_warehouse(spark, source_dir, "payment-extract-sequence-load")
-    lines = table(spark, source_dir, "payment_extract")
+    lines = extract_lines(spark, source_dir, "payment_extract")
     for batch_id in accepted_batches(lines, PAYMENT):
         apply_batch(warehouse, lambda b=batch_id: batch_rows(lines, PAYMENT, b), f"batch-{batch_id}")
     return warehouse.table("stage.payment")
@@ -211,5 +217,5 @@ def payment_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append payment extract batches to a landing table, rejecting batches that fail the
     checks or repeat a stored key."""
     warehouse = Warehouse.fresh(spark, "payment-extract-append")
-    append_batches(warehouse, table(spark, source_dir, "payment_extract"), PAYMENT, "landing.payment_appended")
+    append_batches(warehouse, extract_lines(spark, source_dir, "payment_extract"), PAYMENT, "landing.payment_appended")
     return warehouse.table("landing.payment_appended").select("batch_id", *PAYMENT.columns)

@@ -19,6 +19,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread round-robin over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) when its scan yields fewer, as a single large row group
+    does; otherwise unchanged. Row-heavy work that follows (parsing every field of
+    every line) then uses every core; large inputs, already split into many tasks by
+    the scan, are not shuffled."""
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
 def register_views(spark: SparkSession, folder: str, names=SOURCE_TABLES, prefix: str = "") -> None:
     """Register tables of ``folder`` as temporary views under their names."""
     for name in names:
