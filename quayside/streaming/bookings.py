@@ -17,10 +17,12 @@ from quayside.warehouse import Warehouse
 
 
 def booking_file_stream(spark: SparkSession, folder: str, file_pattern: str = "booking.parquet",
-                        files_per_trigger: int | None = None) -> DataFrame:
-    """Booking rows as they arrive in Parquet files of ``folder`` matching the pattern."""
-    schema = spark.read.option("pathGlobFilter", file_pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
+                        files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+    """Booking rows as they arrive in Parquet files of ``folder`` matching the pattern
+    (also in nested folders with ``recursive``)."""
+    lookup = {"pathGlobFilter": file_pattern, "recursiveFileLookup": str(recursive).lower()}
+    schema = spark.read.options(**lookup).parquet(folder).schema
+    reader = spark.readStream.schema(schema).options(**lookup)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     return reader.parquet(folder)
