@@ -105,21 +105,25 @@ def _other_violation(spec: TableSpec) -> Column:
     return out
 
 
-def load_audit(lines: DataFrame, spec: TableSpec, batch_column: str = "batch_id") -> DataFrame:
-    """Per batch: lines, bad lines, whether the load accepts it, and rows loaded.
-
-    A line is bad when it has a null or type violation or its key is repeated in
-    its batch; one bad line rejects the batch. Computed as two aggregations and no
-    join: first per (batch, key) — lines with an unusable key share a null key —
-    counting lines and otherwise-bad lines, then per batch, where a repeated key
-    makes all of its lines bad.
-    """
+def flag_lines(lines: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """Lines typed once: the ``keep`` columns, every spec column as its typed value, and
+    ``_bad`` — true when the line has a null in a required column or any type
+    violation. The repeated-key part of the verdict needs all lines of a batch and is
+    added by :func:`audit_flagged`."""
+    parsed = parse(lines, spec, keep=keep)
+    return parsed.select(*keep, *[F.col(value_col(c)).cast(spec.type_of(c)).alias(c) for c in spec.columns],
+                         _other_violation(spec).alias("_bad"))
+
+
+def audit_flagged(flagged: DataFrame, spec: TableSpec, batch_column: str = "batch_id") -> DataFrame:
+    """The load audit of flagged lines (see :func:`flag_lines`), per batch.
+
+    Two aggregations and no join: first per (batch, key) — lines with an unusable
+    key share a null key — counting lines and otherwise-bad lines, then per batch,
+    where a repeated key makes all of its lines bad."""
     keys = list(spec.keys)
-    parsed = parse(lines, spec, keep=[batch_column])
-    per_key = (parsed.select(batch_column, *[F.col(value_col(k)).alias(k) for k in keys],
-                             _other_violation(spec).cast("int").alias("_bad"))
-               .groupBy(batch_column, *keys)
-               .agg(F.count(F.lit(1)).alias("_n"), F.sum("_bad").alias("_m")))
+    per_key = (flagged.groupBy(batch_column, *keys)
+               .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("_bad").cast("int")).alias("_m")))
     bad = F.when(_keys_usable(keys) & (F.col("_n") >= 2), F.col("_n")).otherwise(F.col("_m"))
     return (per_key.groupBy(batch_column)
             .agg(F.sum("_n").cast("bigint").alias("lines"), F.sum(bad).cast("bigint").alias("bad_lines"))
@@ -129,6 +133,16 @@ def load_audit(lines: DataFrame, spec: TableSpec, batch_column: str = "batch_id"
                     .cast("bigint").alias("rows_loaded")))
 
 
+def load_audit(lines: DataFrame, spec: TableSpec, batch_column: str = "batch_id") -> DataFrame:
+    """Per batch: lines, bad lines, whether the load accepts it, and rows loaded.
+
+    A line is bad when it has a null or type violation or its key is repeated in
+    its batch; one bad line rejects the batch."""
+    keys = list(spec.keys)
+    flagged = flag_lines(lines, spec, keep=[batch_column]).select(batch_column, *keys, "_bad")
+    return audit_flagged(flagged, spec, batch_column)
+
+
 def quarantine(lines: DataFrame, spec: TableSpec, batch_column: str = "batch_id",
                line_columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
     """Type every line and give each its sorted distinct 'column:rule' reasons.

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from quayside.operators.checks import (duplicate_keys, load_audit, null_violations, quarantine,
-                                       type_violations, typed_rows)
+from quayside.operators.checks import (audit_flagged, duplicate_keys, flag_lines, load_audit, null_violations,
+                                       quarantine, type_violations, typed_rows)
 from quayside.plans.common import table
 from quayside.sources.tables import spread
 from quayside.plans.loading import conform, provision
@@ -147,31 +147,55 @@ def actor_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- batch-by-batch loads ----------------------------------------------------------------
 
+def stage_lines(warehouse: Warehouse, lines: DataFrame, spec: TableSpec, name: str) -> str:
+    """Type every line once and write the result partitioned by batch (a resumable step).
+
+    Each batch's typed rows then sit in their own folder, which a load can point a
+    table at without copying; audits read only the key and verdict columns."""
+    flagged = (flag_lines(lines, spec, keep=["batch_id", "extracted_at"])
+               .withColumnRenamed("extracted_at", "_extracted_at"))
+    return warehouse.step("lines", f"landing.{name}_lines", lambda: flagged, partition_by=["batch_id"])
+
+
+def batch_folder(staged_at: str, batch_id: int) -> str:
+    return f"{staged_at}/batch_id={batch_id}"
+
+
+def staged_verdicts(warehouse: Warehouse, staged_at: str, spec: TableSpec) -> tuple[list[int], dict[int, dict]]:
+    """Batch ids in extraction order and the audit row of each (small results)."""
+    staged = warehouse.read_version(staged_at)
+    order = [int(r["batch_id"]) for r in staged.groupBy("batch_id")
+             .agg(F.min("_extracted_at").alias("first_at")).orderBy("first_at", "batch_id").collect()]
+    audit = {int(r["batch_id"]): r.asDict()
+             for r in audit_flagged(staged.select("batch_id", *spec.keys, "_bad"), spec).collect()}
+    return order, audit
+
+
 def load_batches(warehouse: Warehouse, lines: DataFrame, spec: TableSpec, landing: str,
                  stage: str | None = None) -> list[dict]:
     """Load each batch in extraction order into ``landing`` (and refresh ``stage`` from
     it); a rejected batch leaves both tables as they were. Returns one audit entry per
     batch: rows_before (0, the emptied table) and rows_after."""
     provision(warehouse)
-    accepted = set(accepted_batches(lines, spec))
+    staged_at = stage_lines(warehouse, lines, spec, landing.split(".", 1)[1])
+    order, audit = staged_verdicts(warehouse, staged_at, spec)
     report = []
-    for batch_id in batch_order(lines):
-        if batch_id not in accepted:
-            report.append({"batch_id": batch_id, "accepted": False, "rows_before": 0,
-                           "rows_after": warehouse.count(landing)})
-            continue
-        loaded = warehouse.publish(landing, batch_rows(lines, spec, batch_id))
-        if stage is not None:
-            warehouse.publish(stage, conform(loaded, spec))
-        report.append({"batch_id": batch_id, "accepted": True, "rows_before": 0,
-                       "rows_after": loaded.count()})
+    for batch_id in order:
+        if audit[batch_id]["accepted"]:
+            warehouse.commit({landing: batch_folder(staged_at, batch_id)})
+            if stage is not None:
+                warehouse.publish(stage, conform(warehouse.table(landing), spec))
+        report.append({"batch_id": batch_id, "accepted": audit[batch_id]["accepted"], "rows_before": 0,
+                       "rows_after": audit[batch_id]["lines"] if audit[batch_id]["accepted"]
+                       else warehouse.count(landing)})
     return report
 
 
 def actor_sequence_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load each actor extract batch into landing and refresh the stage dimension."""
     warehouse = Warehouse.fresh(spark, "actor-extract-sequence-load")
-    load_batches(warehouse, extract_lines(spark, source_dir, "actor_extract"), ACTOR, "landing.actor", "stage.actor")
+    load_batches(warehouse, extract_lines(spark, source_dir, "actor_extract"), ACTOR, "landing.actor",
+                 "stage.actor")
     return warehouse.table("stage.actor")
 
 
@@ -186,9 +210,11 @@ def payment_sequence_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay every accepted payment extract batch through landing, batch-table mirror
     and fact upsert (first-difference rule), from the current warehouse state."""
     warehouse = seeded_fact_warehouse(spark, source_dir, "payment-extract-sequence-load")
-    lines = extract_lines(spark, source_dir, "payment_extract")
-    for batch_id in accepted_batches(lines, PAYMENT):
-        apply_batch(warehouse, lambda b=batch_id: batch_rows(lines, PAYMENT, b), f"batch-{batch_id}")
+    staged_at = stage_lines(warehouse, extract_lines(spark, source_dir, "payment_extract"), PAYMENT, "payment")
+    order, audit = staged_verdicts(warehouse, staged_at, PAYMENT)
+    for batch_id in order:
+        if audit[batch_id]["accepted"]:
+            apply_batch(warehouse, batch_folder(staged_at, batch_id), f"batch-{batch_id}", keys_verified=True)
     return warehouse.table("stage.payment")
 
 
@@ -199,17 +225,19 @@ def append_batches(warehouse: Warehouse, lines: DataFrame, spec: TableSpec, targ
     schema = T.StructType([T.StructField("batch_id", T.IntegerType()), *spec.schema.fields])
     warehouse.create_table(target, schema)
     keys = list(spec.keys)
-    accepted = set(accepted_batches(lines, spec))
+    staged_at = stage_lines(warehouse, lines, spec, target.split(".", 1)[1])
+    order, audit = staged_verdicts(warehouse, staged_at, spec)
+    stored = 0
     report = []
-    for batch_id in batch_order(lines):
-        ok = batch_id in accepted
+    for batch_id in order:
+        ok = audit[batch_id]["accepted"]
         if ok:
-            rows = batch_rows(lines, spec, batch_id)
-            stored = warehouse.table(target).select(*keys)
-            ok = rows.join(stored, keys, "left_semi").limit(1).count() == 0
+            rows = warehouse.read_version(batch_folder(staged_at, batch_id)).select(*spec.columns)
+            ok = rows.join(warehouse.table(target).select(*keys), keys, "left_semi").limit(1).count() == 0
             if ok:
                 warehouse.append(target, rows.withColumn("batch_id", F.lit(batch_id).cast("int")))
-        report.append({"batch_id": batch_id, "appended": ok, "stored_rows": warehouse.count(target)})
+                stored += audit[batch_id]["lines"]
+        report.append({"batch_id": batch_id, "appended": ok, "stored_rows": stored})
     return report
 
 
@@ -217,5 +245,6 @@ def payment_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append payment extract batches to a landing table, rejecting batches that fail the
     checks or repeat a stored key."""
     warehouse = Warehouse.fresh(spark, "payment-extract-append")
-    append_batches(warehouse, extract_lines(spark, source_dir, "payment_extract"), PAYMENT, "landing.payment_appended")
+    append_batches(warehouse, extract_lines(spark, source_dir, "payment_extract"), PAYMENT,
+                   "landing.payment_appended")
     return warehouse.table("landing.payment_appended").select("batch_id", *PAYMENT.columns)

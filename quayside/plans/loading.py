@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.checks import load_audit, typed_rows
+from quayside.operators.checks import audit_flagged, flag_lines, load_audit, typed_rows
 from quayside.sources.csv import read_csv_by_position, read_csv_text
 from quayside.spec import ACTOR, PAYMENT, TableSpec
 from quayside.warehouse import LoadRejected, Warehouse
@@ -49,14 +49,53 @@ def read_extract(warehouse: Warehouse, location: str, spec: TableSpec) -> DataFr
     return read_csv_by_position(warehouse.spark, location, spec.schema)
 
 
-def checked_rows(text: DataFrame, spec: TableSpec, table: str) -> DataFrame:
-    """The typed rows of text lines, or LoadRejected if any line breaks a rule.
+def _malformed(error: Exception) -> bool:
+    return "MALFORMED" in str(error).upper()
+
+
+def reject_bad_lines(spec: TableSpec, table: str):
+    """A check for :meth:`Warehouse.stage`: raise LoadRejected unless every written line
+    is good (audited from the written columns, not from the raw text again)."""
+    def check(written: DataFrame) -> None:
+        audit = audit_flagged(written, spec, "_batch").first()
+        if audit is not None and not audit["accepted"]:
+            raise LoadRejected(table, {"bad_lines": int(audit["bad_lines"])})
+    return check
+
 
-    One aggregation pass decides; the typed rows are computed only after it."""
+def flagged_text(text: DataFrame, spec: TableSpec) -> DataFrame:
+    """Text lines of one load typed once, with the per-line verdict columns."""
+    return flag_lines(text.withColumn("_batch", F.lit(0)), spec, keep=["_batch"])
+
+
+def checked_version(warehouse: Warehouse, table: str, spec: TableSpec, text: DataFrame,
+                    step: str | None = None) -> str:
+    """Write the typed lines of one load once, then audit what was written; raise
+    LoadRejected (leaving every table as it was) on any bad line. Returns the folder
+    of the new version, whose table columns are the spec's.
+
+    The raw extract is read exactly once: typing, null and type checks happen in the
+    write, and the key check is an aggregation over the written key column."""
+    check = reject_bad_lines(spec, table)
+    try:
+        if step is None:
+            return warehouse.stage(table, flagged_text(text, spec), check)
+        return warehouse.step(step, table, lambda: flagged_text(text, spec), check)
+    except LoadRejected:
+        raise
+    except Exception as error:
+        if _malformed(error):
+            raise LoadRejected(table, {"malformed_csv_lines": 1}) from error
+        raise
+
+
+def checked_rows(text: DataFrame, spec: TableSpec, table: str) -> DataFrame:
+    """The typed rows of text lines, or LoadRejected if any line breaks a rule (one
+    audit pass first; for loads into a warehouse prefer :func:`checked_version`)."""
     try:
         audit = load_audit(text.withColumn("batch_id", F.lit(0)), spec).first()
     except Exception as error:
-        if "MALFORMED" in str(error).upper():
+        if _malformed(error):
             raise LoadRejected(table, {"malformed_csv_lines": 1}) from error
         raise
     if audit is not None and not audit["accepted"]:
@@ -70,6 +109,6 @@ def load_landing(warehouse: Warehouse, table: str, spec: TableSpec, extract_loca
     The previous rows stay readable when the load is rejected. ``rows_before`` is the
     count of the emptied table (0); ``rows_after`` the count after the load."""
     text = read_csv_text(warehouse.spark, extract_location, spec.columns)
-    typed = checked_rows(text, spec, table)
-    loaded = warehouse.publish(table, typed)
-    return {"table_name": table, "rows_before": 0, "rows_after": loaded.count()}
+    location = checked_version(warehouse, table, spec, text)
+    warehouse.commit({table: location})
+    return {"table_name": table, "rows_before": 0, "rows_after": warehouse.count(table)}

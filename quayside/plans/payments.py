@@ -10,7 +10,6 @@ session's shared checkpoint folder and return what they read back from it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from quayside.operators.checks import require_unique_keys
 from quayside.operators.windows import month_start_rows, month_windows
 from quayside.plans.common import (BACKFILL_FROM, BACKFILL_MONTHS, MARCH_2007, MAY_2007,
                                    PAYMENT_KEYS, PAYMENT_VALUES, payment_window, table)
-from quayside.plans.loading import (checked_rows, conform, extract_csv, load_landing, provision,
+from quayside.plans.loading import (checked_version, conform, extract_csv, load_landing, provision,
                                     read_extract)
 from quayside.sources.csv import read_csv_inferred, read_csv_text, write_csv
 from quayside.spec import ACTOR, PAYMENT
@@ -248,29 +247,29 @@ def window_copy(spark: SparkSession, source_dir: str) -> DataFrame:
     return copy_window(warehouse, table(spark, source_dir, "payment"), MAY_2007)
 
 
-def apply_batch(warehouse: Warehouse, landing: Callable[[], DataFrame], name: str,
-                update: str = "first_diff") -> dict[str, str]:
-    """One batch of the fact job: checked landing rows (from ``landing()``), mirror into
-    the batch table, upsert into the fact table.
+def apply_batch(warehouse: Warehouse, landing_at: str, name: str,
+                update: str = "first_diff", keys_verified: bool = False) -> dict[str, str]:
+    """One batch of the fact job: the landing version at ``landing_at``, mirrored into
+    the batch table, then upserted into the fact table.
 
-    All three new versions are written and checked first and committed together at
-    the end, so a run stopped part-way changes no table. Each stage is a resumable
-    step named after ``name`` (see :meth:`Warehouse.step`), so a rerun continues where
-    the stopped run left off."""
+    All new versions are written and checked first and committed together at the
+    end, so a run stopped part-way changes no table. Each stage is a resumable step
+    named after ``name`` (see :meth:`Warehouse.step`), so a rerun continues where the
+    stopped run left off. ``keys_verified`` says the landing version came from a
+    checked load (keys present and unique), so only its row count is taken; a
+    mirror keeps the source's keys, so the batch table needs no second check."""
     spark = warehouse.spark
-    landing_at = warehouse.step(name, "landing.payment", landing)
+    landing = conform(warehouse.read_version(landing_at), PAYMENT)
+    rows = landing.count() if keys_verified else require_unique_keys(landing, PAYMENT_KEYS, "stage.payment_tmp")
 
     def batch() -> DataFrame:
-        source = warehouse.read_version(landing_at)
-        require_unique_keys(source, PAYMENT_KEYS, "stage.payment_tmp")
-        return conform(merge.mirror(warehouse.table("stage.payment_tmp"), source, PAYMENT_KEYS,
+        return conform(merge.mirror(warehouse.table("stage.payment_tmp"), landing, PAYMENT_KEYS,
                                     PAYMENT_VALUES, update=update), PAYMENT)
 
     batch_at = warehouse.step(name, "stage.payment_tmp", batch)
 
     def fact() -> DataFrame:
-        source = warehouse.read_version(batch_at)
-        rows = require_unique_keys(source, PAYMENT_KEYS, "stage.payment")
+        source = conform(warehouse.read_version(batch_at), PAYMENT)
         return conform(merge.upsert(warehouse.table("stage.payment"), source, PAYMENT_KEYS, PAYMENT_VALUES,
                                     update=update, source_is_small=rows <= broadcast_rows(spark)), PAYMENT)
 
@@ -284,12 +283,14 @@ def load_window(warehouse: Warehouse, payment: DataFrame, window: tuple[datetime
                 step: str | None = None, update: str = "first_diff") -> dict[str, str]:
     """One window of the fact job: extract the window to CSV, load landing with checks,
     then mirror and upsert (see :func:`apply_batch`)."""
-    def landing() -> DataFrame:
-        location, _ = extract_csv(warehouse, "payment", payment_window(payment, window), PAYMENT)
-        text = read_csv_text(warehouse.spark, location, PAYMENT.columns)
-        return checked_rows(text, PAYMENT, "landing.payment")
-
-    return apply_batch(warehouse, landing, step or f"window-{window[0]:%Y%m%d}-{window[1]:%Y%m%d}", update)
+    name = step or f"window-{window[0]:%Y%m%d}-{window[1]:%Y%m%d}"
+    extract_at = warehouse.step(name, "extract.payment_window",
+                                lambda: payment_window(payment, window).select(*PAYMENT.columns),
+                                writer=lambda df, path: write_csv(df, path, mode="errorifexists"))
+    warehouse.point_csv("extract.payment", extract_at, PAYMENT.columns)
+    text = read_csv_text(warehouse.spark, extract_at, PAYMENT.columns)
+    landing_at = checked_version(warehouse, "landing.payment", PAYMENT, text, step=name)
+    return apply_batch(warehouse, landing_at, name, update, keys_verified=True)
 
 
 def seeded_fact_warehouse(spark: SparkSession, source_dir: str, label: str) -> Warehouse:

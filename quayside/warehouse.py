@@ -39,6 +39,15 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def visible(schema: T.StructType) -> T.StructType:
+    """The table columns of a written version: all but underscore-prefixed bookkeeping."""
+    return T.StructType([f for f in schema.fields if not f.name.startswith("_")])
+
+
+def _fields(schema: T.StructType) -> list[tuple[str, T.DataType]]:
+    return [(f.name, f.dataType) for f in schema.fields]
+
+
 class Warehouse:
     """Zones and tables under one root folder; see the module docstring."""
 
@@ -46,6 +55,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace_prefix = namespace_prefix
+        self._zones: set[str] = set()
+        self._schemas: dict[str, T.StructType] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
@@ -74,8 +85,11 @@ class Warehouse:
 
     def create_zone(self, zone: str) -> None:
         """Create a zone if absent (idempotent)."""
+        if zone in self._zones:
+            return
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.database(zone))} "
                        f"LOCATION '{self.path(zone)}'")
+        self._zones.add(zone)
 
     def exists(self, table: str) -> bool:
         zone, name = table.split(".", 1)
@@ -84,11 +98,12 @@ class Warehouse:
     def create_table(self, table: str, schema: T.StructType) -> bool:
         """Create an empty typed table if absent; an existing table keeps its rows.
 
-        Returns True when the table was created."""
+        Returns True when the table was created. No files are written: the table's
+        first version folder is created by its first publish."""
         self.create_zone(table.split(".", 1)[0])
         if self.exists(table):
             return False
-        self._point(table, self._write(self.spark.createDataFrame([], schema), table), replace=True)
+        self._create(table, self._new_version_path(table), schema)
         return True
 
     # -- reads -------------------------------------------------------------------------
@@ -107,23 +122,34 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(location)
+        self._schemas[location] = T.StructType([f for f in df.schema.fields if f.name not in (partition_by or [])])
         return location
 
-    def _same_schema(self, table: str, location: str) -> bool:
-        current = [(f.name, f.dataType) for f in self.table(table).schema.fields]
-        staged = [(f.name, f.dataType) for f in self.spark.read.parquet(location).schema.fields]
-        return current == staged
+    def _create(self, table: str, location: str, schema: T.StructType) -> None:
+        qualified = self.qualified(table)
+        columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        self.spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet LOCATION '{location}'")
+        self.spark.catalog.refreshTable(qualified)
 
-    def _point(self, table: str, location: str, replace: bool) -> None:
+    def _point(self, table: str, location: str, replace: bool, schema: T.StructType | None = None) -> None:
         """Point ``table`` at ``location``: a catalog update when the schema is unchanged,
-        else a drop and re-create of the (external) table definition."""
-        qualified = self.qualified(table)
-        if replace or not self.exists(table) or not self._same_schema(table, location):
-            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
-        else:
+        else a drop and re-create of the (external) table definition. Columns whose
+        names start with an underscore are load bookkeeping kept beside the rows, not
+        table columns."""
+        if schema is None:
+            schema = self._schemas.get(location) or self.spark.read.parquet(location).schema
+        schema = visible(schema)
+        current = self._schemas.get(f"table:{table}")
+        if current is None and self.exists(table):
+            current = self.table(table).schema
+        if not replace and current is not None and _fields(current) == _fields(schema):
+            qualified = self.qualified(table)
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
-        self.spark.catalog.refreshTable(qualified)
+            self.spark.catalog.refreshTable(qualified)
+        else:
+            self._create(table, location, schema)
+        self._schemas[f"table:{table}"] = schema
 
     def publish(self, table: str, df: DataFrame,
                 check: Callable[[DataFrame], None] | None = None,
@@ -137,7 +163,7 @@ class Warehouse:
         """
         self.create_zone(table.split(".", 1)[0])
         location = self.stage(table, df, check)
-        self._point(table, location, replace=replace_schema)
+        self._point(table, location, replace=replace_schema, schema=df.schema)
         return self.table(table)
 
     def adopt(self, table: str, location: str) -> DataFrame:
@@ -150,17 +176,25 @@ class Warehouse:
 
     def stage(self, table: str, df: DataFrame,
               check: Callable[[DataFrame], None] | None = None,
-              partition_by: list[str] | None = None) -> str:
+              partition_by: list[str] | None = None,
+              writer: Callable[[DataFrame, str], None] | None = None) -> str:
         """Write and check a new version of ``table`` without switching readers to it.
 
-        Returns its location for :meth:`commit`."""
-        location = self._write(df, table, partition_by)
+        ``writer(df, folder)`` replaces the Parquet writer (for CSV extracts). Returns
+        the new folder for :meth:`commit`."""
+        if writer is None:
+            location = self._write(df, table, partition_by)
+        else:
+            location = self._new_version_path(table)
+            writer(df, location)
         if check is not None:
             check(self.spark.read.parquet(location))
         return location
 
     def step(self, name: str, table: str, build: Callable[[], DataFrame],
-             check: Callable[[DataFrame], None] | None = None) -> str:
+             check: Callable[[DataFrame], None] | None = None,
+             partition_by: list[str] | None = None,
+             writer: Callable[[DataFrame, str], None] | None = None) -> str:
         """Stage the output of one named, resumable step of a job once.
 
         When the step already finished in an earlier run of the same job against
@@ -173,7 +207,7 @@ class Warehouse:
             return self.spark.read.parquet(marker).first()["location"]
         except AnalysisException:
             pass
-        location = self.stage(table, build(), check)
+        location = self.stage(table, build(), check, partition_by, writer)
         self.spark.createDataFrame([(location,)], "location string").coalesce(1) \
             .write.mode("errorifexists").parquet(marker)
         return location
@@ -204,15 +238,19 @@ class Warehouse:
         replacing the previous one for every reader. Returns the new folder."""
         from quayside.sources.csv import write_csv
 
-        self.create_zone(table.split(".", 1)[0])
         location = self._new_version_path(table)
         write_csv(df, location, mode="errorifexists")
-        columns = ", ".join(f"{_quote(c)} string" for c in df.columns)
+        self.point_csv(table, location, df.columns)
+        return location
+
+    def point_csv(self, table: str, location: str, columns: list[str]) -> None:
+        """Make the CSV extract at ``location`` the current extract ``table``."""
+        self.create_zone(table.split(".", 1)[0])
+        ddl = ", ".join(f"{_quote(c)} string" for c in columns)
         qualified = self.qualified(table)
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified} ({columns}) USING csv "
+        self.spark.sql(f"CREATE TABLE {qualified} ({ddl}) USING csv "
                        f"OPTIONS (header 'true', escape '\"', multiLine 'true') LOCATION '{location}'")
-        return location
 
     def append(self, table: str, df: DataFrame) -> DataFrame:
         """Add rows to a table as new files of its current version.
