@@ -213,3 +213,25 @@ def upsert_with_passes(target: DataFrame, source: DataFrame, keys: Sequence[str]
     return aligned.select(*keys,
                           *[F.when(in_s, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c) for c in columns],
                           passes.cast("int").alias("passes"))
+
+
+def key_buckets(source: DataFrame, bucket: Column) -> list[int]:
+    """Distinct buckets of the source's keys (at most one row per bucket comes back)."""
+    return sorted(int(r[0]) for r in source.select(bucket.alias("_b")).distinct().collect())
+
+
+def upsert_buckets(target: DataFrame, source: DataFrame, keys: Sequence[str], bucket_column: str,
+                   bucket: Column, columns: Sequence[str] | None = None, update: str = "all",
+                   source_is_small: bool = False) -> DataFrame:
+    """The upsert restricted to the key buckets the source touches.
+
+    ``target`` is partitioned by ``bucket_column`` (a function ``bucket`` of the key,
+    so a key never changes bucket). Only the touched buckets are read — the filter
+    prunes the other partitions — and the result holds exactly those buckets' new
+    rows, ready to replace them. Buckets the source does not touch are unchanged by
+    an upsert, which never deletes."""
+    columns = _value_columns(source, keys, columns)
+    touched = key_buckets(source, bucket)
+    old = target.where(F.col(bucket_column).isin(touched)).select(*keys, *columns)
+    merged = upsert(old, source.select(*keys, *columns), keys, columns, update, source_is_small)
+    return merged.withColumn(bucket_column, bucket)

@@ -20,7 +20,7 @@ from quayside.operators.checks import (audit_flagged, duplicate_keys, flag_lines
 from quayside.plans.common import table
 from quayside.sources.tables import spread
 from quayside.plans.loading import conform, provision
-from quayside.plans.payments import apply_batch, seeded_fact_warehouse
+from quayside.plans.payments import PAYMENT_BUCKET_WIDTH, apply_batch, fact_rows, seeded_fact_warehouse
 from quayside.spec import ACTOR, PAYMENT, TableSpec
 from quayside.warehouse import Warehouse
 
@@ -209,13 +209,13 @@ def payment_landing_from_extracts(spark: SparkSession, source_dir: str) -> DataF
 def payment_sequence_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay every accepted payment extract batch through landing, batch-table mirror
     and fact upsert (first-difference rule), from the current warehouse state."""
-    warehouse = seeded_fact_warehouse(spark, source_dir, "payment-extract-sequence-load")
+    warehouse = seeded_fact_warehouse(spark, source_dir, "payment-extract-sequence-load", PAYMENT_BUCKET_WIDTH)
     staged_at = stage_lines(warehouse, extract_lines(spark, source_dir, "payment_extract"), PAYMENT, "payment")
     order, audit = staged_verdicts(warehouse, staged_at, PAYMENT)
     for batch_id in order:
         if audit[batch_id]["accepted"]:
             apply_batch(warehouse, batch_folder(staged_at, batch_id), f"batch-{batch_id}", keys_verified=True)
-    return warehouse.table("stage.payment")
+    return fact_rows(warehouse)
 
 
 def append_batches(warehouse: Warehouse, lines: DataFrame, spec: TableSpec, target: str) -> list[dict]:

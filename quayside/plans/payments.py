@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import merge
@@ -273,10 +273,38 @@ def apply_batch(warehouse: Warehouse, landing_at: str, name: str,
         return conform(merge.upsert(warehouse.table("stage.payment"), source, PAYMENT_KEYS, PAYMENT_VALUES,
                                     update=update, source_is_small=rows <= broadcast_rows(spark)), PAYMENT)
 
-    fact_at = warehouse.step(name, "stage.payment", fact)
-    locations = {"landing.payment": landing_at, "stage.payment_tmp": batch_at, "stage.payment": fact_at}
+    buckets = warehouse.bucketing("stage.payment")
+    if buckets is None:
+        fact_at = warehouse.step(name, "stage.payment", fact)
+        locations = {"landing.payment": landing_at, "stage.payment_tmp": batch_at, "stage.payment": fact_at}
+        warehouse.commit(locations)
+        return locations
+
+    bucket_column, key, width = buckets
+
+    def fact_buckets() -> DataFrame:
+        source = conform(warehouse.read_version(batch_at), PAYMENT)
+        touched = merge.upsert_buckets(warehouse.table("stage.payment"), source, PAYMENT_KEYS, bucket_column,
+                                       key_bucket(key, width), PAYMENT_VALUES, update=update,
+                                       source_is_small=rows <= broadcast_rows(spark))
+        return touched.select(*[F.col(c).cast(PAYMENT.type_of(c)) for c in PAYMENT.columns],
+                              F.col(bucket_column).cast("bigint"))
+
+    fact_at = warehouse.step(name, "stage.payment", fact_buckets, partition_by=[bucket_column])
+    locations = {"landing.payment": landing_at, "stage.payment_tmp": batch_at}
     warehouse.commit(locations)
-    return locations
+    warehouse.commit_buckets("stage.payment", fact_at, bucket_column)
+    return {**locations, "stage.payment": fact_at}
+
+
+# Payment ids per fact-table bucket: about 4 million rows, a few hundred megabytes of
+# Parquet, so a monthly batch rewrites a handful of buckets instead of the whole table.
+PAYMENT_BUCKET_WIDTH = 4_194_304
+
+
+def key_bucket(key: str, width: int) -> Column:
+    """Bucket of a numeric key: key div width."""
+    return F.floor(F.col(key) / F.lit(width)).cast("bigint")
 
 
 def load_window(warehouse: Warehouse, payment: DataFrame, window: tuple[datetime, datetime],
@@ -293,19 +321,38 @@ def load_window(warehouse: Warehouse, payment: DataFrame, window: tuple[datetime
     return apply_batch(warehouse, landing_at, name, update, keys_verified=True)
 
 
-def seeded_fact_warehouse(spark: SparkSession, source_dir: str, label: str) -> Warehouse:
-    """A fresh provisioned warehouse holding the current batch and fact tables."""
-    warehouse = _seeded(spark, source_dir, label,
-                        {"stage.payment_tmp": "payment_tmp", "stage.payment": "payment_stage"})
+def seeded_fact_warehouse(spark: SparkSession, source_dir: str, label: str,
+                          bucket_width: int | None = None) -> Warehouse:
+    """A fresh provisioned warehouse holding the current batch and fact tables.
+
+    With ``bucket_width`` the fact table is laid out in payment-id buckets (one
+    rewrite of the current fact table), so every later upsert rewrites only the
+    buckets its batch touches; otherwise the current tables are used in place."""
+    if bucket_width is None:
+        warehouse = _seeded(spark, source_dir, label,
+                            {"stage.payment_tmp": "payment_tmp", "stage.payment": "payment_stage"})
+        provision(warehouse)
+        return warehouse
+    warehouse = _seeded(spark, source_dir, label, {"stage.payment_tmp": "payment_tmp"})
+    warehouse.create_bucketed("stage.payment", PAYMENT.schema, "payment_id", bucket_width)
     provision(warehouse)
+    current = conform(table(spark, source_dir, "payment_stage"), PAYMENT)
+    location = warehouse.stage_buckets("stage.payment",
+                                       current.withColumn("key_bucket", key_bucket("payment_id", bucket_width)))
+    warehouse.commit_buckets("stage.payment", location)
     return warehouse
 
 
+def fact_rows(warehouse: Warehouse) -> DataFrame:
+    """The fact table's rows in table column order (without bucket bookkeeping)."""
+    return warehouse.table("stage.payment").select(*PAYMENT.columns)
+
+
 def window_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact job end to end for March 2007."""
     warehouse = seeded_fact_warehouse(spark, source_dir, "payment-window-fact-load")
     load_window(warehouse, table(spark, source_dir, "payment"), MARCH_2007)
-    return warehouse.table("stage.payment")
+    return fact_rows(warehouse)
 
 
 def backfill(warehouse: Warehouse, payment: DataFrame, windows: list[tuple[datetime, datetime]],
@@ -314,12 +361,12 @@ def backfill(warehouse: Warehouse, payment: DataFrame, windows: list[tuple[datet
     so a rerun after a stop continues at the first unfinished window."""
     for window in windows:
         load_window(warehouse, payment, window, step=f"backfill-{window[0]:%Y%m%d}", update=update)
-    return warehouse.table("stage.payment")
+    return fact_rows(warehouse)
 
 
 def monthly_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Backfill the fact table month by month, January to June 2007."""
-    warehouse = seeded_fact_warehouse(spark, source_dir, "payment-monthly-backfill")
+    warehouse = seeded_fact_warehouse(spark, source_dir, "payment-monthly-backfill", PAYMENT_BUCKET_WIDTH)
     return backfill(warehouse, table(spark, source_dir, "payment"),
                     month_windows(BACKFILL_FROM, BACKFILL_MONTHS))
 

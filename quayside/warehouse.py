@@ -223,6 +223,68 @@ class Warehouse:
             self.create_zone(table.split(".", 1)[0])
             self._point(table, location, replace=False)
 
+    # -- key-bucketed tables --------------------------------------------------------------
+
+    def create_bucketed(self, table: str, schema: T.StructType, key: str, width: int,
+                        bucket_column: str = "key_bucket") -> bool:
+        """Create an empty table partitioned into buckets of ``width`` consecutive values
+        of the numeric ``key`` (bucket = key div width) if absent.
+
+        Each bucket is a catalog partition with its own folder, so a merge that
+        touches a few buckets rewrites and switches only those. Key, width and bucket
+        column are kept as table properties (see :meth:`bucketing`)."""
+        self.create_zone(table.split(".", 1)[0])
+        if self.exists(table):
+            return False
+        zone, name = table.split(".", 1)
+        columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+        self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({columns}, {_quote(bucket_column)} bigint) "
+                       f"USING parquet PARTITIONED BY ({_quote(bucket_column)}) "
+                       f"LOCATION '{self.path(zone, name, 'buckets')}' "
+                       f"TBLPROPERTIES ('bucket.key'='{key}', 'bucket.width'='{int(width)}', "
+                       f"'bucket.column'='{bucket_column}')")
+        self._schemas[f"table:{table}"] = schema
+        return True
+
+    def bucketing(self, table: str) -> tuple[str, str, int] | None:
+        """(bucket column, key, width) of a bucketed table, else None."""
+        props = {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()}
+        if "bucket.column" not in props:
+            return None
+        return props["bucket.column"], props["bucket.key"], int(props["bucket.width"])
+
+    def stage_buckets(self, table: str, df: DataFrame, bucket_column: str = "key_bucket") -> str:
+        """Write rows of some buckets, partitioned by bucket, to a fresh folder."""
+        return self._write(df, table, partition_by=[bucket_column])
+
+    def commit_buckets(self, table: str, location: str, bucket_column: str = "key_bucket") -> list[int]:
+        """Switch each bucket written under ``location`` to its new folder (adding buckets
+        not yet in the table); other buckets are untouched. Returns the buckets
+        switched. The bucket list comes from the folder listing, not a Spark job."""
+        marker = f"/{bucket_column}="
+        buckets = sorted({int(path.split(marker, 1)[1].split("/", 1)[0])
+                          for path in self.spark.read.parquet(location).inputFiles() if marker in path}) \
+            if self._has_files(location) else []
+        qualified = self.qualified(table)
+        existing = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
+        for bucket in buckets:
+            folder = f"{location}/{bucket_column}={bucket}"
+            if f"{bucket_column}={bucket}" in existing:
+                self.spark.sql(f"ALTER TABLE {qualified} PARTITION ({_quote(bucket_column)}={bucket}) "
+                               f"SET LOCATION '{folder}'")
+            else:
+                self.spark.sql(f"ALTER TABLE {qualified} ADD PARTITION ({_quote(bucket_column)}={bucket}) "
+                               f"LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(qualified)
+        return buckets
+
+    def _has_files(self, location: str) -> bool:
+        try:
+            self.spark.read.parquet(location).schema
+            return True
+        except AnalysisException:
+            return False
+
     def truncate(self, table: str) -> None:
         """Empty a table, keeping its schema."""
         self.publish(table, self.spark.createDataFrame([], self.table(table).schema))

@@ -109,3 +109,20 @@ def test_sequence_jobs_on_odd_rows(spark, odd):
             tmp = mirror(tmp, rows[b])
             fact = upsert(fact, tmp)
     assert spark_keyed(extracts.payment_sequence_load(spark, odd)) == fact
+
+
+def test_backfill_on_many_small_buckets(spark, small):
+    """The fact table in buckets of 100 ids: each window rewrites only touched buckets."""
+    con = duck(small)
+    tmp, fact = table(con, "payment_tmp"), table(con, "payment_stage")
+    windows = payments.month_windows(payments.BACKFILL_FROM, payments.BACKFILL_MONTHS)
+    for lo, hi in windows:
+        window = table(con, "payment", f"WHERE payment_date BETWEEN TIMESTAMP '{lo}' AND TIMESTAMP '{hi}'")
+        tmp = mirror(tmp, window)
+        fact = upsert(fact, tmp)
+    warehouse = payments.seeded_fact_warehouse(spark, small, "test-buckets", bucket_width=100)
+    assert warehouse.bucketing("stage.payment") == ("key_bucket", "payment_id", 100)
+    result = payments.backfill(warehouse, spark.read.parquet(f"{small}/payment.parquet"), windows)
+    assert spark_keyed(result) == fact
+    buckets = spark.sql(f"SHOW PARTITIONS {warehouse.qualified('stage.payment')}").count()
+    assert buckets > 5
