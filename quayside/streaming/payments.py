@@ -18,8 +18,9 @@ from pyspark.sql.utils import AnalysisException
 
 from quayside.operators import merge
 from quayside.operators.checks import load_audit, typed_rows
-from quayside.plans.common import PAYMENT_KEYS, PAYMENT_VALUES, table
+from quayside.plans.common import PAYMENT_KEYS, PAYMENT_VALUES
 from quayside.plans.loading import conform
+from quayside.plans.payments import PAYMENT_BUCKET_WIDTH, key_bucket, seeded_fact_warehouse
 from quayside.spec import PAYMENT
 from quayside.warehouse import Warehouse
 
@@ -81,13 +82,25 @@ class ExtractIngest:
 
     def _upsert(self, staged: DataFrame, batch_id: int) -> None:
         rows = conform(typed_rows(staged.where(F.col("batch_id") == F.lit(batch_id)), PAYMENT), PAYMENT)
-
-        def build() -> DataFrame:
-            fact = self.warehouse.table(FACT)
-            return conform(merge.upsert(fact, rows, PAYMENT_KEYS, PAYMENT_VALUES, update="all"), PAYMENT)
-
-        location = self.warehouse.step(f"batch-{batch_id:012d}", FACT, build)
-        self.warehouse.commit({FACT: location})
+        name = f"batch-{batch_id:012d}"
+        buckets = self.warehouse.bucketing(FACT)
+        if buckets is None:
+            def build() -> DataFrame:
+                fact = self.warehouse.table(FACT)
+                return conform(merge.upsert(fact, rows, PAYMENT_KEYS, PAYMENT_VALUES, update="all"), PAYMENT)
+
+            self.warehouse.commit({FACT: self.warehouse.step(name, FACT, build)})
+            return
+        bucket_column, key, width = buckets
+
+        def build_buckets() -> DataFrame:
+            touched = merge.upsert_buckets(self.warehouse.table(FACT), rows, PAYMENT_KEYS, bucket_column,
+                                           key_bucket(key, width), PAYMENT_VALUES, update="all")
+            return touched.select(*[F.col(c).cast(PAYMENT.type_of(c)) for c in PAYMENT.columns],
+                                  F.col(bucket_column).cast("bigint"))
+
+        location = self.warehouse.step(name, FACT, build_buckets, partition_by=[bucket_column])
+        self.warehouse.commit_buckets(FACT, location, bucket_column)
 
     def _mark_applied(self, batch_id: int) -> None:
         self.warehouse.step(f"batch-{batch_id:012d}", APPLIED,
@@ -123,12 +136,11 @@ def run_ingest(warehouse: Warehouse, lines: DataFrame, input_finished: bool = Tr
         raise query.exception()
     if input_finished:
         ingest.apply_complete(input_finished=True)
-    return warehouse.table(FACT)
+    return warehouse.table(FACT).select(*PAYMENT.columns)
 
 
 def payment_extract_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest the payment extract as a stream into a fact table that starts as the
     current fact table, upserting each accepted batch whole."""
-    warehouse = Warehouse.fresh(spark, "payment-extract-stream-upsert")
-    warehouse.adopt(FACT, f"{source_dir.rstrip('/')}/payment_stage.parquet")
+    warehouse = seeded_fact_warehouse(spark, source_dir, "payment-extract-stream-upsert", PAYMENT_BUCKET_WIDTH)
     return run_ingest(warehouse, extract_line_stream(spark, source_dir))

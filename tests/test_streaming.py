@@ -3,9 +3,11 @@
 import os
 import tempfile
 
+import pytest
 from compare import differences
 from pyspark.sql import functions as F
 
+from quayside.plans import payments
 from quayside.plans.reference_sql import reference_sql
 from quayside.streaming import bookings as booking_stream
 from quayside.streaming import payments as payment_stream
@@ -37,7 +39,8 @@ def test_booking_stream_restart_neither_loses_nor_repeats(spark, small):
     assert differences(result, reference_sql("booking_enrichment"), small) is None
 
 
-def test_payment_ingest_with_batches_split_and_a_restart(spark, small):
+@pytest.mark.parametrize("bucket_width", [None, 100])
+def test_payment_ingest_with_batches_split_and_a_restart(spark, small, bucket_width):
     lines = spark.read.parquet(f"{small}/payment_extract.parquet")
     landing = arrivals_folder()
     # each batch arrives as two files, batches in extraction order; the stream is
@@ -45,8 +48,11 @@ def test_payment_ingest_with_batches_split_and_a_restart(spark, small):
     ordered = [r.batch_id for r in lines.groupBy("batch_id").agg(F.min("extracted_at").alias("first_at"))
                .orderBy("first_at").collect()]
     halves = [ordered[: len(ordered) // 2], ordered[len(ordered) // 2:]]
-    wh = Warehouse.fresh(spark, "test-payment-stream")
-    wh.adopt("stage.payment", f"{small}/payment_stage.parquet")
+    if bucket_width is None:
+        wh = Warehouse.fresh(spark, "test-payment-stream")
+        wh.adopt("stage.payment", f"{small}/payment_stage.parquet")
+    else:
+        wh = payments.seeded_fact_warehouse(spark, small, "test-payment-stream-buckets", bucket_width)
     for part, batch_ids in enumerate(halves):
         for batch_id in batch_ids:
             left, right = lines.where(lines.batch_id == batch_id).randomSplit([0.5, 0.5], seed=batch_id)
