@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from quayside.operators import merge
-from quayside.operators.checks import load_audit, typed_rows
+from quayside.operators.checks import audit_flagged, flag_lines
 from quayside.plans.common import PAYMENT_KEYS, PAYMENT_VALUES
 from quayside.plans.loading import conform
 from quayside.plans.payments import PAYMENT_BUCKET_WIDTH, key_bucket, seeded_fact_warehouse
@@ -26,7 +26,7 @@ from quayside.warehouse import Warehouse
 
 STAGED = "landing.payment_extract_lines"
 FACT = "stage.payment"
-APPLIED = "stage.judged_batch"
+REJECTED = "rejected"
 
 
 class ExtractIngest:
@@ -45,24 +45,30 @@ class ExtractIngest:
         return self.spark.read.parquet(*locations) if locations else None
 
     def applied(self) -> set[int]:
-        """Batches already judged (applied or rejected) by an earlier step."""
-        markers = self.warehouse.path("steps", "batch-*", APPLIED)
-        try:
-            locations = [r["location"] for r in self.spark.read.parquet(markers).collect()]
-        except AnalysisException:
-            return set()
-        return {int(r["batch_id"]) for r in self.spark.read.parquet(*locations).collect()}
+        """Batches already judged: applied ones have a recorded fact step, rejected ones a
+        rejection marker. Batch ids are read from the marker folder names."""
+        judged = set()
+        for leaf in (FACT, REJECTED):
+            try:
+                files = self.spark.read.parquet(self.warehouse.path("steps", "batch-*", leaf)).inputFiles()
+            except AnalysisException:
+                continue
+            judged |= {int(f.split("/steps/batch-", 1)[1].split("/", 1)[0]) for f in files}
+        return judged
 
     def stage(self, lines: DataFrame, epoch_id: int) -> None:
-        """Stage one micro-batch of lines, once per epoch."""
-        self.warehouse.step(f"epoch-{epoch_id:012d}", STAGED, lambda: lines)
+        """Stage one micro-batch of lines, once per epoch: typed once, with each line's
+        null and type verdict, partitioned by batch."""
+        flagged = (flag_lines(lines, PAYMENT, keep=["batch_id", "extracted_at"])
+                   .withColumnRenamed("extracted_at", "_extracted_at"))
+        self.warehouse.step(f"epoch-{epoch_id:012d}", STAGED, lambda: flagged, partition_by=["batch_id"])
 
     def apply_complete(self, input_finished: bool = False) -> list[int]:
         """Audit and apply every complete, not yet applied batch in extraction order."""
         staged = self.staged_lines()
         if staged is None:
             return []
-        order = (staged.groupBy("batch_id").agg(F.min("extracted_at").alias("first_at"))
+        order = (staged.groupBy("batch_id").agg(F.min("_extracted_at").alias("first_at"))
                  .orderBy("first_at", "batch_id").collect())
         batches = [int(r["batch_id"]) for r in order]
         complete = batches if input_finished else batches[:-1]
@@ -71,17 +77,19 @@ class ExtractIngest:
         if not todo:
             return []
         verdict = {int(r["batch_id"]): bool(r["accepted"]) for r in
-                   load_audit(staged.where(F.col("batch_id").isin(todo)), PAYMENT).collect()}
+                   audit_flagged(staged.where(F.col("batch_id").isin(todo))
+                                 .select("batch_id", *PAYMENT_KEYS, "_bad"), PAYMENT).collect()}
         applied = []
         for batch_id in todo:
             if verdict.get(batch_id):
                 self._upsert(staged, batch_id)
                 applied.append(batch_id)
-            self._mark_applied(batch_id)
+            else:
+                self._mark_rejected(batch_id)
         return applied
 
     def _upsert(self, staged: DataFrame, batch_id: int) -> None:
-        rows = conform(typed_rows(staged.where(F.col("batch_id") == F.lit(batch_id)), PAYMENT), PAYMENT)
+        rows = conform(staged.where(F.col("batch_id") == F.lit(batch_id)), PAYMENT)
         name = f"batch-{batch_id:012d}"
         buckets = self.warehouse.bucketing(FACT)
         if buckets is None:
@@ -102,9 +110,9 @@ class ExtractIngest:
         location = self.warehouse.step(name, FACT, build_buckets, partition_by=[bucket_column])
         self.warehouse.commit_buckets(FACT, location, bucket_column)
 
-    def _mark_applied(self, batch_id: int) -> None:
-        self.warehouse.step(f"batch-{batch_id:012d}", APPLIED,
-                            lambda: self.spark.createDataFrame([(batch_id,)], "batch_id int"))
+    def _mark_rejected(self, batch_id: int) -> None:
+        self.spark.createDataFrame([(batch_id,)], "batch_id int").coalesce(1).write.mode("errorifexists") \
+            .parquet(self.warehouse.path("steps", f"batch-{batch_id:012d}", REJECTED))
 
     def handle(self, lines: DataFrame, epoch_id: int) -> None:
         """``foreachBatch`` handler."""
