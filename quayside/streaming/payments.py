@@ -12,6 +12,8 @@ resumable warehouse step, so a restart neither skips nor reapplies a batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -37,12 +39,19 @@ class ExtractIngest:
         self.spark = warehouse.spark
 
     def staged_lines(self) -> DataFrame | None:
-        markers = self.warehouse.path("steps", "epoch-*", STAGED)
+        """All staged lines of finished epochs: one dataset partitioned by epoch, attempt
+        and batch, read only where a marker records the epoch's finished attempt (a
+        partition filter, so an unfinished attempt is never listed or read)."""
         try:
-            locations = [r["location"] for r in self.spark.read.parquet(markers).collect()]
+            finished = [f"{r['epoch']}:{r['attempt']}" for r in
+                        self.spark.read.parquet(self.warehouse.path("steps", "epoch-*", "staged")).collect()]
         except AnalysisException:
             return None
-        return self.spark.read.parquet(*locations) if locations else None
+        root = self.warehouse.path(*STAGED.split("."))
+        if not finished or not self.warehouse.has_files(root):
+            return None
+        staged = self.spark.read.parquet(root)
+        return staged.where(F.concat_ws(":", F.col("epoch").cast("string"), F.col("attempt")).isin(finished))
 
     def applied(self) -> set[int]:
         """Batches already judged: applied ones have a recorded fact step, rejected ones a
@@ -58,10 +67,23 @@ class ExtractIngest:
 
     def stage(self, lines: DataFrame, epoch_id: int) -> None:
         """Stage one micro-batch of lines, once per epoch: typed once, with each line's
-        null and type verdict, partitioned by batch."""
+        null and type verdict, under ``epoch=<id>/attempt=<new id>/batch_id=<batch>``.
+        A marker written after the data records the finished attempt, so a replayed
+        epoch is either skipped or written again as a new attempt."""
+        marker = self.warehouse.path("steps", f"epoch-{epoch_id:012d}", "staged")
+        try:
+            self.spark.read.parquet(marker).schema
+            return
+        except AnalysisException:
+            pass
+        attempt = f"a{uuid.uuid4().hex[:12]}"
         flagged = (flag_lines(lines, PAYMENT, keep=["batch_id", "extracted_at"])
                    .withColumnRenamed("extracted_at", "_extracted_at"))
-        self.warehouse.step(f"epoch-{epoch_id:012d}", STAGED, lambda: flagged, partition_by=["batch_id"])
+        root = self.warehouse.path(*STAGED.split("."))
+        flagged.write.mode("errorifexists").partitionBy("batch_id") \
+            .parquet(f"{root}/epoch={epoch_id}/attempt={attempt}")
+        self.spark.createDataFrame([(epoch_id, attempt)], "epoch bigint, attempt string").coalesce(1) \
+            .write.mode("errorifexists").parquet(marker)
 
     def apply_complete(self, input_finished: bool = False) -> list[int]:
         """Audit and apply every complete, not yet applied batch in extraction order."""
@@ -115,8 +137,9 @@ class ExtractIngest:
             .parquet(self.warehouse.path("steps", f"batch-{batch_id:012d}", REJECTED))
 
     def handle(self, lines: DataFrame, epoch_id: int) -> None:
-        """``foreachBatch`` handler."""
-        self.stage(lines, epoch_id)
+        """``foreachBatch`` handler; an empty micro-batch stages nothing."""
+        if not lines.isEmpty():
+            self.stage(lines, epoch_id)
         self.apply_complete()
 
 

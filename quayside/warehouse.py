@@ -264,7 +264,7 @@ class Warehouse:
         marker = f"/{bucket_column}="
         buckets = sorted({int(path.split(marker, 1)[1].split("/", 1)[0])
                           for path in self.spark.read.parquet(location).inputFiles() if marker in path}) \
-            if self._has_files(location) else []
+            if self.has_files(location) else []
         qualified = self.qualified(table)
         existing = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
         for bucket in buckets:
@@ -278,7 +278,8 @@ class Warehouse:
         self.spark.catalog.refreshTable(qualified)
         return buckets
 
-    def _has_files(self, location: str) -> bool:
+    def has_files(self, location: str) -> bool:
+        """Whether ``location`` holds any Parquet data files."""
         try:
             self.spark.read.parquet(location).schema
             return True
