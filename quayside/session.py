@@ -1,9 +1,10 @@
 """Session settings and the shared work folder.
 
 Jobs that write (extract files, landing and stage tables, stream progress) keep their
-files under the folder the cluster names in ``spark.checkpoint.dir``. That folder is
-shared by all executors, so a job that loses an executor can re-read what an earlier
-stage wrote. The setting is read from the session; it is never replaced here.
+files under the folder the cluster names in ``spark.checkpoint.dir`` (or, when that is
+unset, the session's ``spark.sql.warehouse.dir``). That folder is shared by all
+executors, so a job that loses an executor can re-read what an earlier stage wrote.
+The setting is read from the session; it is never replaced here.
 """
 
 from __future__ import annotations
@@ -44,10 +45,11 @@ def build_session(master: str = "local[*]", app_name: str = "quayside", shuffle_
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (raises if the session has none)."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``; without it, the session's
+    table warehouse folder (``spark.sql.warehouse.dir``), which is shared as well."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = spark.conf.get("spark.sql.warehouse.dir", None)
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: quayside writes its tables and extract files "
