@@ -53,17 +53,12 @@ class ExtractIngest:
         staged = self.spark.read.parquet(root)
         return staged.where(F.concat_ws(":", F.col("epoch").cast("string"), F.col("attempt")).isin(finished))
 
-    def applied(self) -> set[int]:
-        """Batches already judged: applied ones have a recorded fact step, rejected ones a
-        rejection marker. Batch ids are read from the marker folder names."""
-        judged = set()
-        for leaf in (FACT, REJECTED):
-            try:
-                files = self.spark.read.parquet(self.warehouse.path("steps", "batch-*", leaf)).inputFiles()
-            except AnalysisException:
-                continue
-            judged |= {int(f.split("/steps/batch-", 1)[1].split("/", 1)[0]) for f in files}
-        return judged
+    def judged(self, batch_id: int) -> bool:
+        """Whether a batch was already judged: applied (its fact step finished) or
+        rejected (its rejection marker exists)."""
+        name = f"batch-{batch_id:012d}"
+        return (self.warehouse.finished_step(name, FACT) is not None
+                or self.warehouse.path_exists(self.warehouse.path("steps", name, REJECTED)))
 
     def stage(self, lines: DataFrame, epoch_id: int) -> None:
         """Stage one micro-batch of lines, once per epoch: typed once, with each line's
@@ -94,8 +89,7 @@ class ExtractIngest:
                  .orderBy("first_at", "batch_id").collect())
         batches = [int(r["batch_id"]) for r in order]
         complete = batches if input_finished else batches[:-1]
-        done = self.applied()
-        todo = [b for b in complete if b not in done]
+        todo = [b for b in complete if not self.judged(b)]
         if not todo:
             return []
         verdict = {int(r["batch_id"]): bool(r["accepted"]) for r in

@@ -91,10 +91,6 @@ class Warehouse:
                        f"LOCATION '{self.path(zone)}'")
         self._zones.add(zone)
 
-    def exists(self, table: str) -> bool:
-        zone, name = table.split(".", 1)
-        return self.spark.catalog.tableExists(f"{self.database(zone)}.{name}")
-
     def create_table(self, table: str, schema: T.StructType) -> bool:
         """Create an empty typed table if absent; an existing table keeps its rows.
 
@@ -116,8 +112,9 @@ class Warehouse:
 
     # -- writes ------------------------------------------------------------------------
 
-    def _write(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
-        location = self._new_version_path(table)
+    def _write(self, df: DataFrame, table: str, partition_by: list[str] | None = None,
+               location: str | None = None) -> str:
+        location = location or self._new_version_path(table)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -177,40 +174,72 @@ class Warehouse:
     def stage(self, table: str, df: DataFrame,
               check: Callable[[DataFrame], None] | None = None,
               partition_by: list[str] | None = None,
-              writer: Callable[[DataFrame, str], None] | None = None) -> str:
+              writer: Callable[[DataFrame, str], None] | None = None,
+              location: str | None = None) -> str:
         """Write and check a new version of ``table`` without switching readers to it.
 
         ``writer(df, folder)`` replaces the Parquet writer (for CSV extracts). Returns
-        the new folder for :meth:`commit`."""
+        the new folder (``location`` if given, else a fresh one) for :meth:`commit`."""
         if writer is None:
-            location = self._write(df, table, partition_by)
+            location = self._write(df, table, partition_by, location)
         else:
-            location = self._new_version_path(table)
+            location = location or self._new_version_path(table)
             writer(df, location)
         if check is not None:
             check(self.spark.read.parquet(location))
         return location
 
+    def exists(self, table: str) -> bool:
+        zone, name = table.split(".", 1)
+        return self.spark.catalog.tableExists(f"{self.database(zone)}.{name}")
+
+    def path_exists(self, path: str) -> bool:
+        """Whether a file or folder exists (a listing on the driver, no Spark job)."""
+        try:
+            self.spark.read.format("text").load(path)
+            return True
+        except AnalysisException:
+            return False
+
+    def _attempts(self, name: str, table: str):
+        zone, tname = table.split(".", 1)
+        base = self.path(zone, tname, f"step-{name}")
+        k = 1
+        while True:
+            yield f"{base}/attempt-{k}"
+            k += 1
+
+    def finished_step(self, name: str, table: str) -> str | None:
+        """Folder of the finished attempt of a step, or None when it has not finished."""
+        for attempt in self._attempts(name, table):
+            if self.path_exists(f"{attempt}/_SUCCESS"):
+                return attempt
+            if not self.path_exists(attempt):
+                return None
+        return None
+
     def step(self, name: str, table: str, build: Callable[[], DataFrame],
              check: Callable[[DataFrame], None] | None = None,
              partition_by: list[str] | None = None,
              writer: Callable[[DataFrame, str], None] | None = None) -> str:
         """Stage the output of one named, resumable step of a job once.
 
-        When the step already finished in an earlier run of the same job against
-        this warehouse, its recorded location is returned and nothing is recomputed;
-        otherwise ``build()`` is written to a fresh folder, checked, and recorded by a
-        one-row marker written after the data. A run stopped at any point therefore
-        resumes at its first unfinished step."""
-        marker = self.path("steps", name, table)
-        try:
-            return self.spark.read.parquet(marker).first()["location"]
-        except AnalysisException:
-            pass
-        location = self.stage(table, build(), check, partition_by, writer)
-        self.spark.createDataFrame([(location,)], "location string").coalesce(1) \
-            .write.mode("errorifexists").parquet(marker)
-        return location
+        Attempts go to ``step-<name>/attempt-<k>``; an attempt is finished when its
+        write committed (the committer's success marker exists). When the step
+        already finished in an earlier run of the same job against this warehouse, the
+        finished folder is returned (after running ``check`` on it again, so a
+        rejected load stays rejected) and nothing is recomputed; otherwise ``build()``
+        is written to the next unused attempt folder, leaving any unfinished attempt
+        untouched. A run stopped at any point therefore resumes at its first
+        unfinished step."""
+        for attempt in self._attempts(name, table):
+            if self.path_exists(f"{attempt}/_SUCCESS"):
+                if check is not None:
+                    check(self.spark.read.parquet(attempt))
+                return attempt
+            if not self.path_exists(attempt):
+                return self.stage(table, build(), check, partition_by, writer, location=attempt)
+        raise AssertionError("unreachable")
 
     def read_version(self, location: str) -> DataFrame:
         return self.spark.read.parquet(location)
