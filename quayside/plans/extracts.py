@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from quayside.operators.checks import (audit_flagged, duplicate_keys, flag_lines, load_audit, null_violations,
-                                       quarantine, type_violations, typed_rows)
+                                       quarantine, type_violations)
 from quayside.plans.common import table
 from quayside.sources.tables import spread
 from quayside.plans.loading import conform, provision
@@ -39,18 +39,6 @@ def batch_order(lines: DataFrame) -> list[int]:
     return [int(r["batch_id"]) for r in rows]
 
 
-def accepted_batches(lines: DataFrame, spec: TableSpec) -> list[int]:
-    """Accepted batch ids, in extraction order (from one audit over all batches)."""
-    audit = {int(r["batch_id"]): bool(r["accepted"])
-             for r in load_audit(lines, spec).select("batch_id", "accepted").collect()}
-    return [b for b in batch_order(lines) if audit.get(b)]
-
-
-def batch_rows(lines: DataFrame, spec: TableSpec, batch_id: int) -> DataFrame:
-    """Typed rows of one (accepted) batch."""
-    return typed_rows(lines.where(F.col("batch_id") == F.lit(batch_id)), spec)
-
-
 # -- reports ----------------------------------------------------------------------------
 
 def _null_report(lines: DataFrame, spec: TableSpec) -> DataFrame:

@@ -20,10 +20,9 @@ from quayside.operators.checks import require_unique_keys
 from quayside.operators.windows import month_start_rows, month_windows
 from quayside.plans.common import (BACKFILL_FROM, BACKFILL_MONTHS, MARCH_2007, MAY_2007,
                                    PAYMENT_KEYS, PAYMENT_VALUES, payment_window, table)
-from quayside.plans.loading import (checked_version, conform, extract_csv, load_landing, provision,
-                                    read_extract)
+from quayside.plans.loading import checked_version, conform, extract_csv, provision, read_extract
 from quayside.sources.csv import read_csv_inferred, read_csv_text, write_csv
-from quayside.spec import ACTOR, PAYMENT
+from quayside.spec import PAYMENT
 from quayside.warehouse import Warehouse
 
 ANALYSIS_COLUMNS = ["payment_id", *PAYMENT_VALUES]
@@ -369,11 +368,3 @@ def monthly_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = seeded_fact_warehouse(spark, source_dir, "payment-monthly-backfill", PAYMENT_BUCKET_WIDTH)
     return backfill(warehouse, table(spark, source_dir, "payment"),
                     month_windows(BACKFILL_FROM, BACKFILL_MONTHS))
-
-
-def landing_audit(warehouse: Warehouse, actor: DataFrame, payment: DataFrame) -> list[dict]:
-    """Extract all actors and the March payments, then load both landing tables."""
-    actor_at, _ = extract_csv(warehouse, "actor", actor, ACTOR)
-    payment_at, _ = extract_csv(warehouse, "payment", payment_window(payment), PAYMENT)
-    return [load_landing(warehouse, "landing.actor", ACTOR, actor_at),
-            load_landing(warehouse, "landing.payment", PAYMENT, payment_at)]

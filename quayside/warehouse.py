@@ -352,10 +352,3 @@ class Warehouse:
         df.select(*self.table(table).columns).write.mode("append").parquet(self.location(table))
         self.spark.catalog.refreshTable(self.qualified(table))
         return self.table(table)
-
-
-def read_optional_table(warehouse: Warehouse, table: str) -> DataFrame | None:
-    try:
-        return warehouse.table(table)
-    except AnalysisException:
-        return None

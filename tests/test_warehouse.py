@@ -93,3 +93,13 @@ def test_backfill_resumes_after_a_stop(spark, small):
     resumed = sorted(payments.backfill(stopped, payment, windows).collect())
     assert resumed == straight
     assert PAYMENT.columns == list(payments.backfill(stopped, payment, windows).columns)
+
+
+def test_truncate_keeps_schema_and_previous_version(spark):
+    wh = Warehouse.fresh(spark, "test-truncate")
+    wh.publish("stage.t", spark.createDataFrame([(1, "a")], "x int, y string"))
+    before = wh.location("stage.t")
+    wh.truncate("stage.t")
+    assert wh.count("stage.t") == 0
+    assert wh.table("stage.t").schema.simpleString() == "struct<x:int,y:string>"
+    assert spark.read.parquet(before).count() == 1
