@@ -72,3 +72,12 @@ def test_job_matches_reference_sql(spark, small, name):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
     assert differences(JOBS[name](spark, odd), reference_sql(name), odd) is None
+
+
+def test_preview_returns_five_distinct_source_rows(spark, small, odd):
+    for folder in (small, odd):
+        rows = payments.preview(spark, folder).collect()
+        source = {tuple(r) for r in spark.read.parquet(f"{folder}/payment.parquet").collect()}
+        assert len(rows) == min(5, len(source))
+        assert len({tuple(r) for r in rows}) == len(rows)
+        assert all(tuple(r) in source for r in rows)
