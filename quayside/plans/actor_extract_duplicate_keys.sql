@@ -21,7 +21,7 @@ lines AS (
   SELECT v.*, d.n IS NOT NULL AS dup, (v.other_bad OR d.n IS NOT NULL) AS bad
   FROM v LEFT JOIN dups d ON v.batch_id = d.batch_id AND v.v_actor_id = d.dup_key),
 audit AS (
-  SELECT batch_id, count(*) AS lines, count_if(bad) AS bad_lines, count_if(bad) = 0 AS accepted,
+  SELECT batch_id, count(*) AS lines, CAST(count_if(bad) AS BIGINT) AS bad_lines, count_if(bad) = 0 AS accepted,
          CASE WHEN count_if(bad) = 0 THEN count(*) ELSE 0 END AS rows_loaded
   FROM lines GROUP BY batch_id),
 batch_order AS (
