@@ -1,0 +1 @@
+"""Structured Streaming jobs: continuous booking enrichment and payment extract ingest."""
