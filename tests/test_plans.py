@@ -3,7 +3,7 @@ no Cartesian products."""
 
 import pytest
 
-from quayside.plans import bookings, extracts, payments
+from quayside.plans import actors, bookings, extracts, payments
 
 
 def plan(df):
@@ -21,10 +21,16 @@ def test_orphan_report_reads_only_needed_columns(spark, small):
     assert "address" not in text
 
 
-@pytest.mark.parametrize("job", [payments.batch_alignment, payments.merge_classify, payments.fact_converge,
-                                 payments.fact_reconcile, payments.late_arrivals, extracts.payment_load_audit,
-                                 extracts.payment_type_violations, bookings.booking_standardized,
-                                 bookings.booking_enrichment_orphans, bookings.client_key_violations])
+@pytest.mark.parametrize("job", [payments.batch_alignment, payments.merge_classify, payments.upsert_classify,
+                                 payments.new_keys, payments.batch_deletes, payments.first_diff_updates,
+                                 payments.changed_columns, payments.fact_converge, payments.fact_reconcile,
+                                 payments.late_arrivals, payments.window_boundary_rows,
+                                 extracts.payment_load_audit, extracts.payment_type_violations,
+                                 extracts.payment_null_violations, extracts.payment_duplicate_keys,
+                                 extracts.actor_load_audit, extracts.actor_type_violations,
+                                 bookings.booking_standardized, bookings.booking_enrichment_orphans,
+                                 bookings.client_key_violations, bookings.booking_record_constraint_report,
+                                 actors.duplicate_full_names])
 def test_no_python_udf_or_cartesian_product(spark, small, job):
     text = plan(job(spark, small))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
