@@ -14,9 +14,9 @@ def repeated(places: DataFrame, keys: list[str]) -> DataFrame:
     return places.join(common, keys, "left_semi")
 
 
-def with_places(docs: DataFrame, places: DataFrame, columns: list[str], how: str) -> DataFrame:
-    """``docs`` (doc_id, text) with the ``places`` (doc_id, columns) of each as an array of
-    structs; a null doc_id is a value like any other."""
+def with_places(docs: DataFrame, places: DataFrame, columns: list[str], how: str, *more: str) -> DataFrame:
+    """``docs`` (doc_id, text and ``more``) with the ``places`` (doc_id, columns) of each as an
+    array of structs; a null doc_id is a value like any other."""
     listed = places.groupBy(F.col("doc_id").alias("at_doc")).agg(F.collect_list(F.struct(*columns)).alias("places"))
-    return (docs.select("doc_id", "text").join(listed, F.col("doc_id").eqNullSafe(F.col("at_doc")), how)
-            .select("doc_id", "text", "places"))
+    return (docs.select("doc_id", "text", *more).join(listed, F.col("doc_id").eqNullSafe(F.col("at_doc")), how)
+            .select("doc_id", "text", *more, "places"))

@@ -127,15 +127,8 @@ def _ranked_strings(docs: DataFrame, threshold: int) -> DataFrame:
     return docs.mapInArrow(run, "rank_a long, rank_b long, doc_id long, start int")
 
 
-def remove_repeated_strings(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """Remove every byte covered by a string of ``threshold`` bytes that also starts earlier:
-    in a smaller doc_id, or before in the same text. Strings are judged on the input.
-
-    ``docs`` has (doc_id, text); other columns are ignored. Returns doc_id, ``kept`` (the
-    remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (runs of removed bytes). A null
-    text is empty. A null doc_id comes before all others. doc_id is a key: rows that share
-    one must share their text, and are judged as that one text.
-    """
+def _repeated_places(docs: DataFrame, threshold: int) -> DataFrame:
+    """Start and size of what repeats an earlier string (doc_id, start, size)."""
     if threshold <= PREFIX:
         raise ValueError(f"the threshold must be above {PREFIX} bytes")
     origin = F.struct("doc_id", "start")
@@ -152,29 +145,66 @@ def remove_repeated_strings(docs: DataFrame, threshold: int = THRESHOLD) -> Data
               .where("uses > 1"))
     single = (strings.join(firsts, ["rank_a", "rank_b"]).where(origin > F.col("first"))
               .select("doc_id", "start", F.lit(threshold).alias("size")))
+    return whole.union(single)
+
+
+def _cut(batch: pa.RecordBatch) -> Iterator[tuple[Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices without their places: texts, the bytes left and their bounds, and the bytes and
+    runs removed from each text."""
+    for texts in slices(batch.column("text")):
+        text, start, size = _fields(batch, texts, "start", "size")
+        low = np.minimum(texts.bounds[text] + start, texts.bounds[text + 1])
+        gone = covered(low, np.minimum(size, texts.bounds[text + 1] - low), len(texts.data))
+        opens = gone & ~np.r_[False, gone[:-1]]
+        heads = texts.bounds[:-1][np.diff(texts.bounds) > 0]
+        opens[heads] = gone[heads]
+        removed, runs = (np.r_[0, np.cumsum(x)][texts.bounds] for x in (gone, opens))
+        yield texts, texts.data[~gone], texts.bounds - removed, np.diff(removed), np.diff(runs)
+
+
+def remove_repeated_strings(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """Remove every byte covered by a string of ``threshold`` bytes that also starts earlier:
+    in a smaller doc_id, or before in the same text. Strings are judged on the input.
 
+    ``docs`` has (doc_id, text); other columns are ignored. Returns doc_id, ``kept`` (the
+    remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (runs of removed bytes). A null
+    text is empty. A null doc_id comes before all others. doc_id is a key: rows that share
+    one must share their text, and are judged as that one text.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in slices(batch.column("text")):
-                text, start, size = _fields(batch, texts, "start", "size")
-                low = texts.bounds[text] + start
-                high = np.minimum(low + size, texts.bounds[text + 1])
-                gone = covered(np.minimum(low, high), high - np.minimum(low, high), len(texts.data))
-                opens = gone & ~np.r_[False, gone[:-1]]
-                opens[texts.bounds[:-1][texts.bounds[:-1] < len(gone)]] |= gone[texts.bounds[:-1][texts.bounds[:-1] < len(gone)]]
-                removed, runs = (np.r_[0, np.cumsum(x)][texts.bounds] for x in (gone, opens))
-                left = texts.data[~gone]
+            for texts, left, bounds, removed, runs in _cut(batch):
+                kept = pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), len(texts), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(left)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(texts.first, len(texts)),
-                     pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [
-                         None, pa.py_buffer((texts.bounds - removed).astype(np.int64)), pa.py_buffer(left)]).cast(pa.binary()),
-                     pa.array(np.diff(texts.bounds), pa.int64()), pa.array(np.diff(removed), pa.int64()),
-                     pa.array(np.diff(runs), pa.int64())], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
+                    [batch.column("doc_id").slice(texts.first, len(texts)), kept.cast(pa.binary()),
+                     pa.array(np.diff(texts.bounds), pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
+                    ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return with_places(docs, whole.union(single), ["start", "size"], "left").mapInArrow(
+    return with_places(docs, _repeated_places(docs, threshold), ["start", "size"], "left").mapInArrow(
         run, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
+def replace_texts(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """``docs`` with all their columns and what ``remove_repeated_strings`` leaves of each
+    text. Bytes of a character that a cut has parted are dropped; a null text stays null."""
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *rest).alias("rest"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts, left, bounds, _, _ in _cut(batch):
+                part = batch.slice(texts.first, len(texts))
+                kept = [left[low:high].tobytes().decode(errors="ignore") if known else None for low, high, known in zip(
+                    bounds[:-1], bounds[1:], part.column("text").is_valid().to_pylist())]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(kept, pa.string()), part.column("rest")], ["doc_id", "text", "rest"])
+
+    return (with_places(packed, _repeated_places(docs, threshold), ["start", "size"], "left", "rest")
+            .mapInArrow(run, packed.schema)
+            .select(*[F.col(c) if c in ("doc_id", "text") else F.col("rest").getField(c).alias(c) for c in docs.columns]))
+
+
 def corpus_without_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Remove strings of 100 bytes or more that occur earlier in the corpus; what is kept is
     returned as digests."""
