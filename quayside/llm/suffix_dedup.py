@@ -10,7 +10,8 @@ text lies; Spark brings equal ranks together and drops suffixes whose rank is un
 2. Neighbouring strings with one representative form a span. Spans past the threshold
    are ranked whole: all copies of a span but the first go.
 3. Only where different spans share a representative, as at the edges of a repeated
-   passage, are single strings ranked, once for each span.
+   passage, are single strings ranked, once for each span, and all but the first of
+   equal ones go.
 """
 
 from __future__ import annotations
@@ -23,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import BASE, Texts, covered, mix, run_hashes, slices
-from quayside.llm.linking import stored
 from quayside.llm.repeats import repeated, with_places
 from quayside.sources.tables import read_table
 
 THRESHOLD = 100
 PREFIX = 32
+PART_SPANS = 1000  # spans of one representative whose strings meet in one place
 PLACES = np.uint64((1 << 31) - 1)
 LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * BASE)
 OTHER_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -79,11 +80,16 @@ def _representatives(docs: DataFrame, threshold: int) -> DataFrame:
         for batch in batches:
             for texts in slices(batch.column("text")):
                 text, start, count, rank = _spans(texts, threshold)
+                low = texts.bounds[text] + start
+                whole = run_hashes(texts.data, low, low + count + threshold - 1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rank.view(np.int64)), batch.column("doc_id").take(pa.array(texts.first + text)),
-                     pa.array(start, pa.int32()), pa.array(count, pa.int32())], ["rank", "doc_id", "start", "strings"])
+                    [pa.array(rank.view(np.int64)), pa.array(whole.view(np.int64)),
+                     batch.column("doc_id").take(pa.array(texts.first + text)),
+                     pa.array(start, pa.int32()), pa.array(count, pa.int32())],
+                    ["rank", "span_rank", "doc_id", "start", "strings"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "rank long, doc_id long, start int, strings int")
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "rank long, span_rank long, doc_id long, start int, strings int")
 
 
 def _fields(batch: pa.RecordBatch, texts: Texts, *fields: str) -> tuple[np.ndarray, ...]:
@@ -94,57 +100,79 @@ def _fields(batch: pa.RecordBatch, texts: Texts, *fields: str) -> tuple[np.ndarr
     return text, *(values.field(f).to_numpy() for f in fields)
 
 
-def _ranked_spans(docs: DataFrame, threshold: int) -> DataFrame:
-    """Ranks of whole spans."""
+def _ranked_strings(docs: DataFrame, threshold: int) -> DataFrame:
+    """Ranks of the single strings of spans, a row for each span and part: equal strings
+    have the same representative and fall into the same one of its ``parts``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch.column("text")):
-                text, rank, start, count = _fields(batch, texts, "rank", "start", "strings")
+                text, rank, parts, start, count = _fields(batch, texts, "rank", "parts", "start", "strings")
+                ranks = prefix_ranks(texts.data, threshold, OTHER_BASE)
+                span = np.repeat(np.arange(len(count)), count)
+                nth = np.arange(len(span)) - np.repeat(np.cumsum(count) - count, count)
                 low = texts.bounds[text] + start
-                high = np.minimum(low + count + threshold - 1, texts.bounds[text + 1])
+                inside = low[span] + nth < len(ranks)
+                span, nth = span[inside], nth[inside]
+                found = ranks[low[span] + nth]
+                part = (found % parts[span].astype(np.uint64)).astype(np.int64)
+                order = np.lexsort((nth, part, span))
+                span, nth, part, found = span[order], nth[order], part[order], found[order]
+                heads = np.flatnonzero(np.r_[True, (span[1:] != span[:-1]) | (part[1:] != part[:-1])][:len(span)])
+                bounds = pa.array(np.r_[heads, len(span)], pa.int32())
+                of = span[heads]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(run_hashes(texts.data, low, high, base).view(np.int64)) for base in (BASE, OTHER_BASE)]
-                    + [pa.array(rank), batch.column("doc_id").take(pa.array(texts.first + text)), pa.array(start),
-                       pa.array(count)], ["rank_a", "rank_b", "rank", "doc_id", "start", "strings"])
+                    [pa.array(rank[of]), pa.array(part[heads]), batch.column("doc_id").take(pa.array(texts.first + text[of])),
+                     pa.array(start[of]), pa.ListArray.from_arrays(bounds, pa.array(nth, pa.int32())),
+                     pa.ListArray.from_arrays(bounds, pa.array(found.view(np.int64)))],
+                    ["rank", "part", "doc_id", "start", "nth", "ranks"])
 
-    return docs.mapInArrow(run, "rank_a long, rank_b long, rank long, doc_id long, start int, strings int")
+    return docs.mapInArrow(run, "rank long, part long, doc_id long, start int, nth array<int>, ranks array<long>")
 
 
-def _ranked_strings(docs: DataFrame, threshold: int) -> DataFrame:
-    """Ranks of the single strings of spans."""
+def _later_strings(strings: DataFrame, threshold: int) -> DataFrame:
+    """Places of strings that a row of the same representative and part has had before."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, seen = None, set()
         for batch in batches:
-            for texts in slices(batch.column("text")):
-                text, start, count = _fields(batch, texts, "start", "strings")
-                ranks = [prefix_ranks(texts.data, threshold, base) for base in (BASE, OTHER_BASE)]
-                use = np.flatnonzero(covered(texts.bounds[text] + start, count, len(ranks[0])))
-                owner = np.searchsorted(texts.bounds, use, "right") - 1
+            rows, starts, sizes = [], [], []
+            nths, ranks = batch.column("nth"), batch.column("ranks")
+            for i, key in enumerate(zip(batch.column("rank").to_pylist(), batch.column("part").to_pylist())):
+                if key != group:
+                    group, seen = key, set()
+                own = ranks[i].values.to_numpy()
+                known = np.fromiter(map(seen.__contains__, own.tolist()), bool, len(own))
+                seen.update(own[~known].tolist())
+                if known.any():
+                    at = nths[i].values.to_numpy()[known]
+                    heads = np.flatnonzero(np.r_[True, np.diff(at) != 1])
+                    tails = np.r_[heads[1:], len(at)] - 1
+                    rows += [i] * len(heads)
+                    starts.append(at[heads] + batch.column("start")[i].as_py())
+                    sizes.append(at[tails] - at[heads] + threshold)
+            if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(r[use].view(np.int64)) for r in ranks]
-                    + [batch.column("doc_id").take(pa.array(texts.first + owner)),
-                       pa.array(use - texts.bounds[owner], pa.int32())], ["rank_a", "rank_b", "doc_id", "start"])
+                    [batch.column("doc_id").take(pa.array(rows)), pa.array(np.concatenate(starts), pa.int32()),
+                     pa.array(np.concatenate(sizes), pa.int32())], ["doc_id", "start", "size"])
 
-    return docs.mapInArrow(run, "rank_a long, rank_b long, doc_id long, start int")
+    return (strings.repartition("rank", "part").sortWithinPartitions("rank", "part", "doc_id", "start")
+            .mapInArrow(run, "doc_id long, start int, size int"))
 
 
 def _repeated_places(docs: DataFrame, threshold: int) -> DataFrame:
     """Start and size of what repeats an earlier string (doc_id, start, size)."""
     if threshold <= PREFIX:
         raise ValueError(f"the threshold must be above {PREFIX} bytes")
-    origin = F.struct("doc_id", "start")
-    near = with_places(docs, repeated(_representatives(docs, threshold), ["rank"]), ["rank", "start", "strings"], "inner")
-    spans = stored(_ranked_spans(near, threshold), "spans")
-    kinds = spans.groupBy("rank_a", "rank_b", "rank").agg(
+    spans = repeated(_representatives(docs, threshold), ["rank"])
+    kinds = spans.groupBy("rank", "span_rank").agg(
         F.min(F.struct("doc_id", "start", "strings")).alias("first"), F.count("*").alias("uses"))
-    whole = (spans.join(kinds.where("uses > 1").select("rank_a", "rank_b", "first"), ["rank_a", "rank_b"])
-             .where(origin > F.struct("first.doc_id", "first.start"))
+    whole = (spans.join(kinds.where("uses > 1").select("rank", "span_rank", "first"), ["rank", "span_rank"])
+             .where(F.struct("doc_id", "start") > F.struct("first.doc_id", "first.start"))
              .select("doc_id", "start", (F.col("strings") + threshold - 1).alias("size")))
-    mixed = repeated(kinds.select("rank", "first"), ["rank"]).select("first.*")
-    strings = _ranked_strings(with_places(docs, mixed, ["start", "strings"], "inner"), threshold)
-    firsts = (strings.groupBy("rank_a", "rank_b").agg(F.min(origin).alias("first"), F.count("*").alias("uses"))
-              .where("uses > 1"))
-    single = (strings.join(firsts, ["rank_a", "rank_b"]).where(origin > F.col("first"))
-              .select("doc_id", "start", F.lit(threshold).alias("size")))
+    mixed = (kinds.groupBy("rank").agg(F.count("*").alias("kinds")).where("kinds > 1")
+             .select("rank", F.ceil(F.col("kinds") / PART_SPANS).alias("parts")))
+    near = with_places(docs, kinds.join(mixed, "rank").select("rank", "parts", "first.*"),
+                       ["rank", "parts", "start", "strings"], "inner")
+    single = _later_strings(_ranked_strings(near, threshold), threshold)
     return whole.union(single)
 
 
