@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import BASE, Texts, covered, mix, run_hashes, slices
+from quayside.llm.linking import stored
 from quayside.llm.repeats import repeated, with_places
 from quayside.sources.tables import read_table
 
@@ -162,7 +163,7 @@ def _repeated_places(docs: DataFrame, threshold: int) -> DataFrame:
     """Start and size of what repeats an earlier string (doc_id, start, size)."""
     if threshold <= PREFIX:
         raise ValueError(f"the threshold must be above {PREFIX} bytes")
-    spans = repeated(_representatives(docs, threshold), ["rank"])
+    spans = stored(repeated(_representatives(docs, threshold), ["rank"]), "spans")
     kinds = spans.groupBy("rank", "span_rank").agg(
         F.min(F.struct("doc_id", "start", "strings")).alias("first"), F.count("*").alias("uses"))
     whole = (spans.join(kinds.where("uses > 1").select("rank", "span_rank", "first"), ["rank", "span_rank"])
