@@ -4,8 +4,8 @@ The rank of a suffix by its first ``2 h`` bytes comes from the pair of ranks, ``
 apart, by its first ``h``. Ranks are 64-bit fingerprints, so a task doubles them where the
 text lies; Spark brings equal ranks together and drops suffixes whose rank is unique.
 
-1. Of every string of the threshold's length, the suffix with the smallest 32-byte rank
-   represents it, so equal strings have equal representatives: one suffix in 35 or so is
+1. Of every string of the threshold's length, the suffix with the smallest 24-byte rank
+   represents it, so equal strings have equal representatives: one suffix in 39 or so is
    ranked across the corpus. Strings with a unique one cannot repeat.
 2. Neighbouring strings with one representative form a span. Spans past the threshold
    are ranked whole: all copies of a span but the first go.
@@ -29,7 +29,7 @@ from quayside.llm.repeats import repeated, with_places
 from quayside.sources.tables import read_table
 
 THRESHOLD = 100
-PREFIX = 32
+PREFIX = 24
 PART_SPANS = 1000  # spans of one representative whose strings meet in one place
 PLACES = np.uint64((1 << 31) - 1)
 LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * BASE)
