@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 # year/month/day with slashes, and month/day/year with slashes (month first).
 # Each entry is (pattern, group of the year, group of the month, group of the day).
 BOOKING_DATE_FORMATS: tuple[tuple[str, int, int, int], ...] = (
-    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", 1, 2, 3),
-    (r"^([0-9]{4})/([0-9]{2})/([0-9]{2})$", 1, 2, 3),
-    (r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", 3, 1, 2),
+    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z", 1, 2, 3),
+    (r"^([0-9]{4})/([0-9]{2})/([0-9]{2})\z", 1, 2, 3),
+    (r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z", 3, 1, 2),
 )
 
 

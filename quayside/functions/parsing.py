@@ -21,7 +21,7 @@ _WS = r"\s*"
 
 INTEGER_TEXT = rf"^{_WS}[+-]?[0-9]+{_WS}$"
 AMOUNT_TEXT = rf"^{_WS}[+-]?[0-9]+(\.[0-9]+)?{_WS}$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # Inclusive bounds of the integer types a landing table declares.
 INTEGER_BOUNDS = {

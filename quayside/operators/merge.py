@@ -161,33 +161,18 @@ def mirror(target: DataFrame, source: DataFrame, keys: Sequence[str],
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
-           columns: Sequence[str] | None = None, update: str = "all",
-           source_is_small: bool = False) -> DataFrame:
+           columns: Sequence[str] | None = None, update: str = "all") -> DataFrame:
     """Source rows inserted or applied to matched keys by ``update``; target-only keys
-    kept. Never deletes.
-
-    ``source_is_small`` (decided by the caller from a checked row count) lets the
-    first-difference plan broadcast the source instead of shuffling the target.
-    """
+    kept. Never deletes. Spark picks the join strategy from the sizes it measures."""
     _check_mode(update)
     columns = _value_columns(source, keys, columns)
     keys = list(keys)
     if update == "all":
         src = source.select(*keys, *columns)
-        kept = target.select(*keys, *columns).join(
-            F.broadcast(src.select(*keys)) if source_is_small else src.select(*keys), keys, "left_anti")
+        kept = target.select(*keys, *columns).join(src.select(*keys), keys, "left_anti")
         return kept.unionByName(src)
     s = _side(source, "s_", keys, columns)
     t = _side(target, "t_", keys, columns)
-    if source_is_small:
-        applied = t.join(F.broadcast(s), _on(keys), "left")
-        matched_keys = target.select(*keys).join(F.broadcast(source.select(*keys)), keys, "left_semi")
-        inserts = source.select(*keys, *columns).join(F.broadcast(matched_keys), keys, "left_anti")
-        matched = F.col("s_present").isNotNull()
-        values = [F.when(matched, v).otherwise(F.col(f"t_{c}")).alias(c)
-                  for c, v in zip(columns, first_diff_values(columns))]
-        updated = applied.select(*[F.col(f"t_{k}").alias(k) for k in keys], *values)
-        return updated.unionByName(inserts)
     joined = s.join(t, _on(keys), "full_outer")
     in_s, in_t = F.col("s_present").isNotNull(), F.col("t_present").isNotNull()
     values = [F.when(in_s & in_t, v).when(in_s, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c)
@@ -221,8 +206,7 @@ def key_buckets(source: DataFrame, bucket: Column) -> list[int]:
 
 
 def upsert_buckets(target: DataFrame, source: DataFrame, keys: Sequence[str], bucket_column: str,
-                   bucket: Column, columns: Sequence[str] | None = None, update: str = "all",
-                   source_is_small: bool = False) -> DataFrame:
+                   bucket: Column, columns: Sequence[str] | None = None, update: str = "all") -> DataFrame:
     """The upsert restricted to the key buckets the source touches.
 
     ``target`` is partitioned by ``bucket_column`` (a function ``bucket`` of the key,
@@ -233,5 +217,5 @@ def upsert_buckets(target: DataFrame, source: DataFrame, keys: Sequence[str], bu
     columns = _value_columns(source, keys, columns)
     touched = key_buckets(source, bucket)
     old = target.where(F.col(bucket_column).isin(touched)).select(*keys, *columns)
-    merged = upsert(old, source.select(*keys, *columns), keys, columns, update, source_is_small)
+    merged = upsert(old, source.select(*keys, *columns), keys, columns, update)
     return merged.withColumn(bucket_column, bucket)

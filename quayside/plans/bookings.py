@@ -16,6 +16,7 @@ from quayside.functions.booking import convert_currency, normalize_dates
 from quayside.operators.joins import lookup_join, unmatched_flags
 from quayside.plans.common import table
 from quayside.sources.csv import read_csv_inferred, write_csv
+from quayside.session import run_id
 from quayside.spec import BOOKING_RECORD
 from quayside.warehouse import Warehouse
 
@@ -45,7 +46,7 @@ def load_booking_record(warehouse: Warehouse, enriched: DataFrame) -> DataFrame:
     """Replace table ``booking_record`` with the frame's rows and schema, then write the
     processed CSV (header, no index) from the stored rows."""
     record = warehouse.publish("stage.booking_record", enriched, replace_schema=True)
-    write_csv(record, warehouse.path("processed", "booking_record"), mode="errorifexists")
+    warehouse.publish_csv("extract.booking_record", record)
     return record
 
 
@@ -131,7 +132,7 @@ def booking_record_export(spark: SparkSession, source_dir: str) -> DataFrame:
                       table(spark, source_dir, "hotel"))
     record = warehouse.publish("stage.booking_record", enriched, replace_schema=True)
     source_rows, exported_rows = export_with_count(record, "client_id > 5",
-                                                   warehouse.path("processed", "booking_record_export"))
+                                                   warehouse.path("processed", run_id("booking_record_export")))
     return spark.createDataFrame([(source_rows, exported_rows)], "source_rows bigint, exported_rows bigint")
 
 
@@ -143,3 +144,12 @@ def booking_csv_inferred(spark: SparkSession, source_dir: str) -> DataFrame:
     write_csv(table(spark, source_dir, "booking").select(*BOOKING_COLUMNS), location, mode="errorifexists")
     reread = read_csv_inferred(spark, location, overrides={"booking_date": T.StringType()})
     return reread.select(*BOOKING_COLUMNS)
+
+
+def booking_revenue_by_hotel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bookings, clients and revenue of the enriched bookings per hotel, month and currency."""
+    record = enrich(table(spark, source_dir, "booking"), table(spark, source_dir, "client"),
+                    table(spark, source_dir, "hotel"))
+    return (record.groupBy("hotel_id", F.date_format("booking_date", "yyyy-MM").alias("month"), "currency")
+            .agg(F.first("hotel_name").alias("hotel_name"), F.count("*").alias("bookings"),
+                 F.countDistinct("client_id").alias("clients"), F.sum("booking_cost").alias("revenue")))

@@ -18,9 +18,9 @@ from pyspark.sql.utils import AnalysisException
 from quayside.operators.checks import (audit_flagged, duplicate_keys, flag_lines, load_audit, null_violations,
                                        quarantine, type_violations)
 from quayside.plans.common import table
-from quayside.sources.tables import spread
 from quayside.plans.loading import conform, provision
 from quayside.plans.payments import PAYMENT_BUCKET_WIDTH, apply_batch, fact_rows, seeded_fact_warehouse
+from quayside.session import run_id
 from quayside.spec import ACTOR, PAYMENT, TableSpec
 from quayside.warehouse import Warehouse
 
@@ -29,7 +29,7 @@ LINE_META = ["batch_id", "file_id", "line_no"]
 
 def extract_lines(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """An extract-line table, spread over the cluster for per-line parsing."""
-    return spread(table(spark, source_dir, name))
+    return table(spark, source_dir, name)
 
 
 def batch_order(lines: DataFrame) -> list[int]:
@@ -136,13 +136,13 @@ def actor_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- batch-by-batch loads ----------------------------------------------------------------
 
 def stage_lines(warehouse: Warehouse, lines: DataFrame, spec: TableSpec, name: str) -> str:
-    """Type every line once and write the result partitioned by batch (a resumable step).
+    """Type every line once and write the result partitioned by batch to a fresh folder.
 
     Each batch's typed rows then sit in their own folder, which a load can point a
     table at without copying; audits read only the key and verdict columns."""
     flagged = (flag_lines(lines, spec, keep=["batch_id", "extracted_at"])
                .withColumnRenamed("extracted_at", "_extracted_at"))
-    return warehouse.step("lines", f"landing.{name}_lines", lambda: flagged, partition_by=["batch_id"])
+    return warehouse.stage(f"landing.{name}_lines", flagged, partition_by=["batch_id"])
 
 
 def batch_folder(staged_at: str, batch_id: int) -> str:
@@ -202,7 +202,7 @@ def payment_sequence_load(spark: SparkSession, source_dir: str) -> DataFrame:
     order, audit = staged_verdicts(warehouse, staged_at, PAYMENT)
     for batch_id in order:
         if audit[batch_id]["accepted"]:
-            apply_batch(warehouse, batch_folder(staged_at, batch_id), f"batch-{batch_id}", keys_verified=True)
+            apply_batch(warehouse, batch_folder(staged_at, batch_id), run_id(f"batch-{batch_id}"), keys_verified=True)
     return fact_rows(warehouse)
 
 
@@ -215,7 +215,7 @@ def append_batches(warehouse: Warehouse, lines: DataFrame, spec: TableSpec, targ
     keys = list(spec.keys)
     staged_at = stage_lines(warehouse, lines, spec, target.split(".", 1)[1])
     order, audit = staged_verdicts(warehouse, staged_at, spec)
-    stored = 0
+    stored = warehouse.count(target)
     report = []
     for batch_id in order:
         ok = audit[batch_id]["accepted"]

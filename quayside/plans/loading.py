@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.operators.checks import audit_flagged, flag_lines, load_audit, typed_rows
@@ -38,10 +38,10 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 def extract_csv(warehouse: Warehouse, name: str, df: DataFrame, spec: TableSpec) -> tuple[str, int]:
     """Write ``df`` (in table column order) as the current CSV extract of ``name``.
 
-    Returns the extract's folder and the number of rows its file reads back to."""
-    location = warehouse.publish_csv(f"extract.{name}", df.select(*spec.columns))
-    rows = read_csv_by_position(warehouse.spark, location, spec.schema).count()
-    return location, rows
+    Returns the extract's folder and the number of rows written, counted by the write."""
+    seen = Observation(f"{name}_rows")
+    location = warehouse.publish_csv(f"extract.{name}", df.select(*spec.columns).observe(seen, F.count(F.lit(1)).alias("n")))
+    return location, int(seen.get["n"])
 
 
 def read_extract(warehouse: Warehouse, location: str, spec: TableSpec) -> DataFrame:

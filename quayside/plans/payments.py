@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.operators import merge
@@ -22,6 +22,7 @@ from quayside.plans.common import (BACKFILL_FROM, BACKFILL_MONTHS, MARCH_2007, M
                                    PAYMENT_KEYS, PAYMENT_VALUES, payment_window, table)
 from quayside.plans.loading import checked_version, conform, extract_csv, provision, read_extract
 from quayside.sources.csv import read_csv_inferred, read_csv_text, write_csv
+from quayside.session import run_id
 from quayside.spec import PAYMENT
 from quayside.warehouse import Warehouse
 
@@ -167,31 +168,15 @@ def mirror_batch(warehouse: Warehouse, landing: DataFrame, update: str = "first_
     require_unique_keys(source, PAYMENT_KEYS, "stage.payment_tmp")
     mirrored = merge.mirror(warehouse.table("stage.payment_tmp"), source, PAYMENT_KEYS,
                             PAYMENT_VALUES, update=update)
-    return warehouse.publish("stage.payment_tmp", conform(mirrored, PAYMENT))
+    return conform(warehouse.publish("stage.payment_tmp", mirrored), PAYMENT)
 
 
 def upsert_fact(warehouse: Warehouse, update: str = "first_diff") -> DataFrame:
     """Upsert ``stage.payment_tmp`` into ``stage.payment``; never deletes."""
     source = conform(warehouse.table("stage.payment_tmp"), PAYMENT)
-    rows = require_unique_keys(source, PAYMENT_KEYS, "stage.payment")
-    upserted = merge.upsert(warehouse.table("stage.payment"), source, PAYMENT_KEYS, PAYMENT_VALUES,
-                            update=update, source_is_small=rows <= broadcast_rows(warehouse.spark))
-    return warehouse.publish("stage.payment", conform(upserted, PAYMENT))
-
-
-# Approximate bytes of one payment row in memory: key, two smallints, int, decimal, timestamp.
-PAYMENT_ROW_BYTES = 48
-
-
-def broadcast_rows(spark: SparkSession, row_bytes: int = PAYMENT_ROW_BYTES) -> int:
-    """Most source rows a merge broadcasts: the session's broadcast size limit over the
-    row size (0 when broadcasting is switched off)."""
-    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        limit_bytes = int(str(limit).lower().rstrip("b"))
-    except ValueError:
-        limit_bytes = 10 * 1024 * 1024
-    return max(limit_bytes, 0) // row_bytes
+    require_unique_keys(source, PAYMENT_KEYS, "stage.payment")
+    upserted = merge.upsert(warehouse.table("stage.payment"), source, PAYMENT_KEYS, PAYMENT_VALUES, update=update)
+    return conform(warehouse.publish("stage.payment", upserted), PAYMENT)
 
 
 def batch_mirror(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -213,6 +198,31 @@ def fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return upsert_fact(warehouse, "first_diff")
 
 
+def fact_bucketed_upsert(spark: SparkSession, source_dir: str, bucket_width: int = 65_536) -> DataFrame:
+    """Upsert the batch table into a fact table kept in payment-id buckets; buckets without
+    a batch key keep their files. The rows are those of :func:`fact_upsert`."""
+    warehouse = seeded_fact_warehouse(spark, source_dir, "payment-fact-bucketed-upsert", bucket_width)
+    batch = conform(warehouse.table("stage.payment_tmp"), PAYMENT)
+    require_unique_keys(batch, PAYMENT_KEYS, "stage.payment")
+    column, key, width = warehouse.bucketing("stage.payment")
+    changed = merge.upsert_buckets(warehouse.table("stage.payment"), batch, PAYMENT_KEYS, column,
+                                   key_bucket(key, width), PAYMENT_VALUES, update="first_diff")
+    warehouse.commit_buckets("stage.payment", warehouse.stage_buckets("stage.payment", changed), column)
+    return fact_rows(warehouse)
+
+
+def customer_monthly_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments of each customer and month in the fact table, with the running total and
+    the customer's rank in that month."""
+    monthly = (table(spark, source_dir, "payment_stage")
+               .groupBy("customer_id", F.date_format("payment_date", "yyyy-MM").alias("month"))
+               .agg(F.count("*").alias("payments"), F.sum("amount").cast("decimal(15,2)").alias("amount")))
+    so_far = Window.partitionBy("customer_id").orderBy("month")
+    return monthly.select(
+        "*", F.sum("amount").over(so_far).cast("decimal(15,2)").alias("running_amount"),
+        F.rank().over(Window.partitionBy("month").orderBy(F.desc("amount"))).alias("rank_in_month"))
+
+
 def fact_upsert_converged(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the batch table into the fact table updating every differing column."""
     warehouse = _seeded(spark, source_dir, "payment-fact-upsert-all",
@@ -234,9 +244,11 @@ def copy_window(warehouse: Warehouse, payment: DataFrame, window: tuple[datetime
                 target: str = "stage.payment2") -> DataFrame:
     """Copy a window of payments into a new table by way of CSV, re-reading the file
     with names from its header and inferred types; the table takes that schema."""
-    location = warehouse.path("processed", "payment_window")
+    location = warehouse.path("processed", run_id("payment_window"))
     write_csv(payment_window(payment, window).select(*PAYMENT.columns), location, mode="errorifexists")
     reread = read_csv_inferred(warehouse.spark, location)
+    if reread.isEmpty():  # nothing to infer types from
+        reread = conform(reread, PAYMENT)
     return warehouse.publish(target, reread, replace_schema=True)
 
 
@@ -255,11 +267,11 @@ def apply_batch(warehouse: Warehouse, landing_at: str, name: str,
     end, so a run stopped part-way changes no table. Each stage is a resumable step
     named after ``name`` (see :meth:`Warehouse.step`), so a rerun continues where the
     stopped run left off. ``keys_verified`` says the landing version came from a
-    checked load (keys present and unique), so only its row count is taken; a
-    mirror keeps the source's keys, so the batch table needs no second check."""
-    spark = warehouse.spark
+    checked load (keys present and unique); a mirror keeps the source's keys, so the
+    batch table needs no second check."""
     landing = conform(warehouse.read_version(landing_at), PAYMENT)
-    rows = landing.count() if keys_verified else require_unique_keys(landing, PAYMENT_KEYS, "stage.payment_tmp")
+    if not keys_verified:
+        require_unique_keys(landing, PAYMENT_KEYS, "stage.payment_tmp")
 
     def batch() -> DataFrame:
         return conform(merge.mirror(warehouse.table("stage.payment_tmp"), landing, PAYMENT_KEYS,
@@ -270,7 +282,7 @@ def apply_batch(warehouse: Warehouse, landing_at: str, name: str,
     def fact() -> DataFrame:
         source = conform(warehouse.read_version(batch_at), PAYMENT)
         return conform(merge.upsert(warehouse.table("stage.payment"), source, PAYMENT_KEYS, PAYMENT_VALUES,
-                                    update=update, source_is_small=rows <= broadcast_rows(spark)), PAYMENT)
+                                    update=update), PAYMENT)
 
     buckets = warehouse.bucketing("stage.payment")
     if buckets is None:
@@ -284,8 +296,7 @@ def apply_batch(warehouse: Warehouse, landing_at: str, name: str,
     def fact_buckets() -> DataFrame:
         source = conform(warehouse.read_version(batch_at), PAYMENT)
         touched = merge.upsert_buckets(warehouse.table("stage.payment"), source, PAYMENT_KEYS, bucket_column,
-                                       key_bucket(key, width), PAYMENT_VALUES, update=update,
-                                       source_is_small=rows <= broadcast_rows(spark))
+                                       key_bucket(key, width), PAYMENT_VALUES, update=update)
         return touched.select(*[F.col(c).cast(PAYMENT.type_of(c)) for c in PAYMENT.columns],
                               F.col(bucket_column).cast("bigint"))
 
@@ -307,17 +318,24 @@ def key_bucket(key: str, width: int) -> Column:
 
 
 def load_window(warehouse: Warehouse, payment: DataFrame, window: tuple[datetime, datetime],
-                step: str | None = None, update: str = "first_diff") -> dict[str, str]:
+                step: str | None = None, update: str = "first_diff") -> None:
     """One window of the fact job: extract the window to CSV, load landing with checks,
-    then mirror and upsert (see :func:`apply_batch`)."""
-    name = step or f"window-{window[0]:%Y%m%d}-{window[1]:%Y%m%d}"
+    then mirror and upsert (see :func:`apply_batch`).
+
+    Every call loads the window as the source holds it now. Only a caller that names the
+    ``step`` resumes a stopped run of that name, and leaves a finished one as it is."""
+    name = step or run_id(f"window-{window[0]:%Y%m%d}")
+    done = warehouse.path("steps", name, "committed")
+    if warehouse.path_exists(done):
+        return
     extract_at = warehouse.step(name, "extract.payment_window",
                                 lambda: payment_window(payment, window).select(*PAYMENT.columns),
                                 writer=lambda df, path: write_csv(df, path, mode="errorifexists"))
     warehouse.point_csv("extract.payment", extract_at, PAYMENT.columns)
-    text = read_csv_text(warehouse.spark, extract_at, PAYMENT.columns)
+    text = read_csv_text(warehouse.spark, extract_at, PAYMENT.columns, multi_line=False)  # no column holds text
     landing_at = checked_version(warehouse, "landing.payment", PAYMENT, text, step=name)
-    return apply_batch(warehouse, landing_at, name, update, keys_verified=True)
+    apply_batch(warehouse, landing_at, name, update, keys_verified=True)
+    warehouse.spark.range(1).write.parquet(done)
 
 
 def seeded_fact_warehouse(spark: SparkSession, source_dir: str, label: str,
@@ -344,7 +362,7 @@ def seeded_fact_warehouse(spark: SparkSession, source_dir: str, label: str,
 
 def fact_rows(warehouse: Warehouse) -> DataFrame:
     """The fact table's rows in table column order (without bucket bookkeeping)."""
-    return warehouse.table("stage.payment").select(*PAYMENT.columns)
+    return conform(warehouse.table("stage.payment"), PAYMENT)
 
 
 def window_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -355,11 +373,13 @@ def window_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def backfill(warehouse: Warehouse, payment: DataFrame, windows: list[tuple[datetime, datetime]],
-             update: str = "first_diff") -> DataFrame:
-    """Run the fact job for each window in turn. Each window's stages are resumable,
-    so a rerun after a stop continues at the first unfinished window."""
+             update: str = "first_diff", run: str | None = None) -> DataFrame:
+    """Run the fact job for each window in turn. A rerun under the same ``run`` name
+    continues at the first unfinished window and leaves the finished ones alone; without
+    a name every window is loaded afresh."""
+    run = run or run_id("backfill")
     for window in windows:
-        load_window(warehouse, payment, window, step=f"backfill-{window[0]:%Y%m%d}", update=update)
+        load_window(warehouse, payment, window, step=f"{run}-{window[0]:%Y%m%d}", update=update)
     return fact_rows(warehouse)
 
 

@@ -9,12 +9,14 @@ presets set every option explicitly.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Read-side stand-in for null text that never occurs in data: with it, a quoted empty
-# field reads as the empty string while an unquoted empty field still reads as null.
-NULL_SENTINEL = "\u0001"
+# Read-side stand-in for null text, random so that no data holds it: with it, a quoted
+# empty field reads as the empty string while an unquoted one still reads as null.
+NULL_SENTINEL = f"null-{uuid.uuid4().hex}"
 
 WRITE_OPTIONS = {
     "header": "true",

@@ -19,22 +19,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-# Most tasks an under-split input is spread over: enough to use a node's cores or a
-# small cluster's, few enough that spreading one large row group never fans out into
-# thousands of tiny tasks on a large cluster.
-SPREAD_TASKS = 64
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread round-robin over ``min_partitions`` tasks (default: the cluster's
-    parallelism, at most :data:`SPREAD_TASKS`) when its scan yields fewer, as a single
-    large row group does; otherwise unchanged. Row-heavy work that follows (parsing
-    every field of every line) then uses the available cores, while inputs the scan
-    already splits into enough tasks are never shuffled."""
-    wanted = min_partitions or min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_TASKS)
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted)
+def one_table(folder: str, name: str) -> str:
+    """A pattern that matches just the table's path. Streams take a plain path for a folder;
+    by a pattern they read a table stored as one file as well."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
 
 
 def register_views(spark: SparkSession, folder: str, names=SOURCE_TABLES, prefix: str = "") -> None:

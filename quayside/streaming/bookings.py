@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.plans.bookings import enrich
 from quayside.plans.common import table
+from quayside.sources.tables import one_table
 from quayside.warehouse import Warehouse
 
 
@@ -46,7 +47,7 @@ def booking_enrichment_stream(spark: SparkSession, source_dir: str) -> DataFrame
     the record once everything that has arrived is processed."""
     warehouse = Warehouse.fresh(spark, "booking-enrichment-stream")
     output = warehouse.path("stage", "booking_record_stream")
-    query = start_enrichment(booking_file_stream(spark, source_dir),
+    query = start_enrichment(booking_file_stream(spark, one_table(source_dir, "booking"), "*.parquet"),
                              table(spark, source_dir, "client"), table(spark, source_dir, "hotel"),
                              output, warehouse.path("checkpoints", "booking_record_stream"))
     query.awaitTermination()

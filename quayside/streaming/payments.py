@@ -23,6 +23,7 @@ from quayside.operators.checks import audit_flagged, flag_lines
 from quayside.plans.common import PAYMENT_KEYS, PAYMENT_VALUES
 from quayside.plans.loading import conform
 from quayside.plans.payments import PAYMENT_BUCKET_WIDTH, key_bucket, seeded_fact_warehouse
+from quayside.sources.tables import one_table
 from quayside.spec import PAYMENT
 from quayside.warehouse import Warehouse
 
@@ -168,4 +169,4 @@ def payment_extract_stream_upsert(spark: SparkSession, source_dir: str) -> DataF
     """Ingest the payment extract as a stream into a fact table that starts as the
     current fact table, upserting each accepted batch whole."""
     warehouse = seeded_fact_warehouse(spark, source_dir, "payment-extract-stream-upsert", PAYMENT_BUCKET_WIDTH)
-    return run_ingest(warehouse, extract_line_stream(spark, source_dir))
+    return run_ingest(warehouse, extract_line_stream(spark, one_table(source_dir, "payment_extract"), "*.parquet"))

@@ -19,10 +19,12 @@ from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from quayside.session import fresh_dir
+from quayside.sources.csv import READ_OPTIONS, write_csv
 
 
 class LoadRejected(Exception):
@@ -115,6 +117,8 @@ class Warehouse:
     def _write(self, df: DataFrame, table: str, partition_by: list[str] | None = None,
                location: str | None = None) -> str:
         location = location or self._new_version_path(table)
+        if partition_by:  # few files for each partition, however many tasks made the rows
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -159,10 +163,18 @@ class Warehouse:
         (an external table: no data files are removed). Returns the table as now read.
         """
         self.create_zone(table.split(".", 1)[0])
+        if not replace_schema:
+            df = self.as_declared(table, df)
         location = self.stage(table, df, check)
         self._point(table, location, replace=replace_schema, schema=df.schema)
         return self.table(table)
 
+    def as_declared(self, table: str, df: DataFrame) -> DataFrame:
+        """``df`` with the column types of the table, if it exists: a version of equal types
+        takes the place of the last one in a single catalog update."""
+        types = {f.name: f.dataType for f in self.table(table).schema} if self.exists(table) else {}
+        return df.select(*[F.col(_quote(c)).cast(types.get(c, df.schema[c].dataType)).alias(c) for c in df.columns])
+
     def adopt(self, table: str, location: str) -> DataFrame:
         """Register existing Parquet data as the current version of ``table`` without
         copying it. Later publishes write new versions elsewhere, so the adopted data
@@ -238,7 +250,8 @@ class Warehouse:
                     check(self.spark.read.parquet(attempt))
                 return attempt
             if not self.path_exists(attempt):
-                return self.stage(table, build(), check, partition_by, writer, location=attempt)
+                df = build() if writer or partition_by else self.as_declared(table, build())
+                return self.stage(table, df, check, partition_by, writer, location=attempt)
         raise AssertionError("unreachable")
 
     def read_version(self, location: str) -> DataFrame:
@@ -328,8 +341,6 @@ class Warehouse:
         """Write ``df`` as a headed CSV extract in the source dialect to a fresh folder and
         make it the current extract ``table`` (for example ``extract.payment``),
         replacing the previous one for every reader. Returns the new folder."""
-        from quayside.sources.csv import write_csv
-
         location = self._new_version_path(table)
         write_csv(df, location, mode="errorifexists")
         self.point_csv(table, location, df.columns)
@@ -339,10 +350,11 @@ class Warehouse:
         """Make the CSV extract at ``location`` the current extract ``table``."""
         self.create_zone(table.split(".", 1)[0])
         ddl = ", ".join(f"{_quote(c)} string" for c in columns)
+        options = ", ".join(f"{name} '{value}'" for name, value in {**READ_OPTIONS, "multiLine": "true"}.items())
         qualified = self.qualified(table)
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         self.spark.sql(f"CREATE TABLE {qualified} ({ddl}) USING csv "
-                       f"OPTIONS (header 'true', escape '\"', multiLine 'true') LOCATION '{location}'")
+                       f"OPTIONS ({options}) LOCATION '{location}'")
 
     def append(self, table: str, df: DataFrame) -> DataFrame:
         """Add rows to a table as new files of its current version.

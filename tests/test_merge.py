@@ -28,13 +28,12 @@ def as_dict(df, key="k"):
 
 
 @pytest.mark.parametrize("operation,update", sorted(EXPECTED))
-@pytest.mark.parametrize("small_source", [False, True])
-def test_golden_case(spark, operation, update, small_source):
+def test_golden_case(spark, operation, update):
     target, source = spark.createDataFrame(TARGET, SCHEMA), spark.createDataFrame(SOURCE, SCHEMA)
     if operation == "mirror":
         out = merge.mirror(target, source, ["k"], update=update)
     else:
-        out = merge.upsert(target, source, ["k"], update=update, source_is_small=small_source)
+        out = merge.upsert(target, source, ["k"], update=update)
     assert as_dict(out) == EXPECTED[(operation, update)]
 
 

@@ -88,11 +88,11 @@ def test_backfill_resumes_after_a_stop(spark, small):
 
     straight = sorted(payments.backfill(seeded("test-backfill-a"), payment, windows).collect())
     stopped = seeded("test-backfill-b")
-    payments.backfill(stopped, payment, windows[:2])
+    payments.backfill(stopped, payment, windows[:2], run="first-quarter")
     # a rerun over all windows resumes: finished windows are not applied twice
-    resumed = sorted(payments.backfill(stopped, payment, windows).collect())
+    resumed = sorted(payments.backfill(stopped, payment, windows, run="first-quarter").collect())
     assert resumed == straight
-    assert PAYMENT.columns == list(payments.backfill(stopped, payment, windows).columns)
+    assert PAYMENT.columns == list(payments.backfill(stopped, payment, windows, run="first-quarter").columns)
 
 
 def test_truncate_keeps_schema_and_previous_version(spark):
