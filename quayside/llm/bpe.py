@@ -27,7 +27,7 @@ from quayside.sources.tables import read_table
 
 # How byte-level BPE vocabularies of this kind cut a text into pieces.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED = 200_000
+CACHED = 600_000  # words whose tokens a worker remembers
 
 
 def _byte_letters() -> dict[str, int]:
@@ -78,7 +78,7 @@ class Transducer:
         their border comes before those that build them (of equal ones the left is first)."""
         known = self._neighbours.get((left, right))
         if known is None:
-            if len(self._neighbours) >= 5 * CACHED:
+            if len(self._neighbours) >= 2 * CACHED:
                 self._neighbours.clear()
             ranks, starts = self.ranks, self._edge(right, 0)
             known = not any((rank := ranks.get((a, b))) is not None and rank < until_a and rank <= until_b
