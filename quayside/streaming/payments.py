@@ -22,7 +22,7 @@ from quayside.operators import merge
 from quayside.operators.checks import audit_flagged, flag_lines
 from quayside.plans.common import PAYMENT_KEYS, PAYMENT_VALUES
 from quayside.plans.loading import conform
-from quayside.plans.payments import PAYMENT_BUCKET_WIDTH, key_bucket, seeded_fact_warehouse
+from quayside.plans.payments import PAYMENT_BUCKET_WIDTH, fact_rows, key_bucket, seeded_fact_warehouse
 from quayside.sources.tables import one_table
 from quayside.spec import PAYMENT
 from quayside.warehouse import Warehouse
@@ -162,7 +162,7 @@ def run_ingest(warehouse: Warehouse, lines: DataFrame, input_finished: bool = Tr
         raise query.exception()
     if input_finished:
         ingest.apply_complete(input_finished=True)
-    return warehouse.table(FACT).select(*PAYMENT.columns)
+    return fact_rows(warehouse)
 
 
 def payment_extract_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
