@@ -10,7 +10,7 @@ pushed-down filter on ``batch_id``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -93,6 +93,29 @@ def payment_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_audit(extract_lines(spark, source_dir, "payment_extract"), PAYMENT)
 
 
+def actor_versions(lines: DataFrame) -> DataFrame:
+    """Every version of each actor in successive full extracts, with its time span.
+
+    Only accepted batches count. A version starts where the accepted batch before lacks the
+    actor or holds other values, and ends at the first accepted batch without it."""
+    flagged = flag_lines(lines, ACTOR, keep=["batch_id", "extracted_at"])
+    accepted = audit_flagged(flagged.select("batch_id", *ACTOR.keys, "_bad"), ACTOR).where("accepted").select("batch_id")
+    in_time = Window.orderBy("at", "batch_id")  # one row per batch
+    batches = (flagged.groupBy("batch_id").agg(F.min("extracted_at").alias("at")).join(accepted, "batch_id")
+               .select("batch_id", "at", F.row_number().over(in_time).alias("nth"), F.lead("at").over(in_time).alias("next_at")))
+    by_actor, values = Window.partitionBy(*ACTOR.keys).orderBy("nth"), F.struct(*ACTOR.value_columns)
+    goes_on = F.lag("nth").over(by_actor).eqNullSafe(F.col("nth") - 1) & F.lag(values).over(by_actor).eqNullSafe(values)
+    return (flagged.join(batches, "batch_id").withColumn("starts", (~goes_on).cast("int"))
+            .withColumn("version", F.sum("starts").over(by_actor).cast("int"))
+            .groupBy(*ACTOR.columns, "version")
+            .agg(F.min("at").alias("valid_from"), F.max_by("next_at", "nth").alias("valid_to")))
+
+
+def actor_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The history of the actor dimension: every version of each actor and when it held."""
+    return actor_versions(extract_lines(spark, source_dir, "actor_extract"))
+
+
 # -- quarantine --------------------------------------------------------------------------
 
 def quarantine_lines(warehouse: Warehouse, lines: DataFrame, spec: TableSpec, name: str) -> DataFrame:

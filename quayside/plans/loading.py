@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.checks import audit_flagged, flag_lines, load_audit, typed_rows
 from quayside.sources.csv import read_csv_by_position, read_csv_text
+from quayside.sources.tables import read_table
 from quayside.spec import ACTOR, PAYMENT, TableSpec
 from quayside.warehouse import LoadRejected, Warehouse
 
@@ -19,15 +22,37 @@ TABLES: dict[str, TableSpec] = {
     "landing.payment": PAYMENT,
     "stage.payment_tmp": PAYMENT,
     "stage.payment": PAYMENT,
+    "extract.actor": ACTOR,
+    "extract.payment": PAYMENT,
 }
 
 
-def provision(warehouse: Warehouse) -> None:
-    """Create the zones and the typed tables if absent; existing tables keep their rows."""
+def provision(warehouse: Warehouse) -> dict[str, bool]:
+    """Create the zones and the typed tables if absent; existing tables keep their rows.
+    Returns for each table whether it was created."""
     for zone in ZONES:
         warehouse.create_zone(zone)
-    for table, spec in TABLES.items():
-        warehouse.create_table(table, spec.schema)
+    return {table: warehouse.create_table(table, spec.schema) for table, spec in TABLES.items()}
+
+
+def provision_report(warehouse: Warehouse) -> DataFrame:
+    """Provision the warehouse and report each table: whether this run created it, its rows
+    and its columns with their types."""
+    def report(table: str, created: bool) -> DataFrame:
+        rows = warehouse.table(table)
+        types = [F.lit(f"{f.name} {f.dataType.simpleString()}") for f in rows.schema]
+        return rows.agg(F.count("*").alias("rows")).select(
+            F.lit(table).alias("table_name"), F.lit(created).alias("created"), "rows", F.array(*types).alias("column_types"))
+
+    return reduce(DataFrame.union, [report(*made) for made in provision(warehouse).items()])
+
+
+def warehouse_provision(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Provision a warehouse that holds only the batch and fact tables so far."""
+    warehouse = Warehouse.fresh(spark, "warehouse-provision")
+    for table, source in (("stage.payment_tmp", "payment_tmp"), ("stage.payment", "payment_stage")):
+        warehouse.publish(table, conform(read_table(spark, source_dir, source), PAYMENT))
+    return provision_report(warehouse)
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -14,43 +14,35 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.plans.bookings import enrich
 from quayside.plans.common import table
 from quayside.sources.tables import one_table
+from quayside.streaming.batches import file_stream
 from quayside.warehouse import Warehouse
 
+RECORD = "stage.booking_record"
 
-def booking_file_stream(spark: SparkSession, folder: str, file_pattern: str = "booking.parquet",
-                        files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
-    """Booking rows as they arrive in Parquet files of ``folder`` matching the pattern
-    (also in nested folders with ``recursive``)."""
-    lookup = {"pathGlobFilter": file_pattern, "recursiveFileLookup": str(recursive).lower()}
-    schema = spark.read.options(**lookup).parquet(folder).schema
-    reader = spark.readStream.schema(schema).options(**lookup)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.parquet(folder)
-
-
-def start_enrichment(bookings: DataFrame, client: DataFrame, hotel: DataFrame, output: str,
-                     checkpoint: str, available_now: bool = True,
-                     null_keys_match: bool = False) -> StreamingQuery:
-    """Start appending enriched bookings to ``output`` (Parquet), keeping progress in
-    ``checkpoint``. With ``available_now`` the query processes what has arrived and
-    stops; otherwise it keeps running."""
+
+def start_enrichment(warehouse: Warehouse, bookings: DataFrame, client: DataFrame, hotel: DataFrame,
+                     available_now: bool = True, null_keys_match: bool = False) -> StreamingQuery:
+    """Start appending enriched bookings to table ``booking_record``, which is created if
+    absent. With ``available_now`` the query processes what has arrived and stops;
+    otherwise it keeps running."""
     enriched = enrich(bookings, client, hotel, null_keys_match)
+    warehouse.create_table(RECORD, enriched.schema)
     writer = (enriched.writeStream.format("parquet").outputMode("append")
-              .option("path", output).option("checkpointLocation", checkpoint))
+              .option("checkpointLocation", warehouse.path("checkpoints", "booking_record")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return writer.toTable(warehouse.qualified(RECORD))
+
+
+def booking_record(warehouse: Warehouse) -> DataFrame:
+    """The record with all rows appended so far."""
+    warehouse.spark.catalog.refreshTable(warehouse.qualified(RECORD))
+    return warehouse.table(RECORD)
 
 
 def booking_enrichment_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the booking feed through the enrichment into the booking record and return
     the record once everything that has arrived is processed."""
     warehouse = Warehouse.fresh(spark, "booking-enrichment-stream")
-    output = warehouse.path("stage", "booking_record_stream")
-    query = start_enrichment(booking_file_stream(spark, one_table(source_dir, "booking"), "*.parquet"),
-                             table(spark, source_dir, "client"), table(spark, source_dir, "hotel"),
-                             output, warehouse.path("checkpoints", "booking_record_stream"))
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return spark.read.parquet(output)
+    start_enrichment(warehouse, file_stream(spark, one_table(source_dir, "booking")),
+                     table(spark, source_dir, "client"), table(spark, source_dir, "hotel")).awaitTermination()
+    return booking_record(warehouse)

@@ -1,167 +1,55 @@
-"""Continuous payment extract ingestion: validate whole batches, upsert accepted ones.
-
-Extract lines arrive as a file stream; one extract batch may span several files and
-micro-batches, and a batch must be judged on all of its lines. Each micro-batch is
-therefore staged first (once per epoch, so a replayed epoch is not staged twice).
-A batch counts as complete once lines of a later batch (by earliest
-``extracted_at``) have arrived, or when the input is declared finished; complete
-batches are then audited on all their staged lines and, if accepted, upserted
-whole-row into the fact table, in extraction order. Every application is a named,
-resumable warehouse step, so a restart neither skips nor reapplies a batch.
-"""
+"""Continuous payment extract ingestion: validate whole batches, upsert accepted ones."""
 
 from __future__ import annotations
 
-import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from quayside.operators import merge
-from quayside.operators.checks import audit_flagged, flag_lines
 from quayside.plans.common import PAYMENT_KEYS, PAYMENT_VALUES
 from quayside.plans.loading import conform
 from quayside.plans.payments import PAYMENT_BUCKET_WIDTH, fact_rows, key_bucket, seeded_fact_warehouse
 from quayside.sources.tables import one_table
 from quayside.spec import PAYMENT
+from quayside.streaming.batches import BatchIngest, file_stream, run_available
 from quayside.warehouse import Warehouse
 
-STAGED = "landing.payment_extract_lines"
 FACT = "stage.payment"
-REJECTED = "rejected"
-
-
-class ExtractIngest:
-    """State and steps of one continuous ingest into ``warehouse``."""
 
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
-        self.spark = warehouse.spark
 
-    def staged_lines(self) -> DataFrame | None:
-        """All staged lines of finished epochs: one dataset partitioned by epoch, attempt
-        and batch, read only where a marker records the epoch's finished attempt (a
-        partition filter, so an unfinished attempt is never listed or read)."""
-        try:
-            finished = [f"{r['epoch']}:{r['attempt']}" for r in
-                        self.spark.read.parquet(self.warehouse.path("steps", "epoch-*", "staged")).collect()]
-        except AnalysisException:
-            return None
-        root = self.warehouse.path(*STAGED.split("."))
-        if not finished or not self.warehouse.has_files(root):
-            return None
-        staged = self.spark.read.parquet(root)
-        return staged.where(F.concat_ws(":", F.col("epoch").cast("string"), F.col("attempt")).isin(finished))
-
-    def judged(self, batch_id: int) -> bool:
-        """Whether a batch was already judged: applied (its fact step finished) or
-        rejected (its rejection marker exists)."""
-        name = f"batch-{batch_id:012d}"
-        return (self.warehouse.finished_step(name, FACT) is not None
-                or self.warehouse.path_exists(self.warehouse.path("steps", name, REJECTED)))
-
-    def stage(self, lines: DataFrame, epoch_id: int) -> None:
-        """Stage one micro-batch of lines, once per epoch: typed once, with each line's
-        null and type verdict, under ``epoch=<id>/attempt=<new id>/batch_id=<batch>``.
-        A marker written after the data records the finished attempt, so a replayed
-        epoch is either skipped or written again as a new attempt."""
-        marker = self.warehouse.path("steps", f"epoch-{epoch_id:012d}", "staged")
-        try:
-            self.spark.read.parquet(marker).schema
-            return
-        except AnalysisException:
-            pass
-        attempt = f"a{uuid.uuid4().hex[:12]}"
-        flagged = (flag_lines(lines, PAYMENT, keep=["batch_id", "extracted_at"])
-                   .withColumnRenamed("extracted_at", "_extracted_at"))
-        root = self.warehouse.path(*STAGED.split("."))
-        flagged.write.mode("errorifexists").partitionBy("batch_id") \
-            .parquet(f"{root}/epoch={epoch_id}/attempt={attempt}")
-        self.spark.createDataFrame([(epoch_id, attempt)], "epoch bigint, attempt string").coalesce(1) \
-            .write.mode("errorifexists").parquet(marker)
-
-    def apply_complete(self, input_finished: bool = False) -> list[int]:
-        """Audit and apply every complete, not yet applied batch in extraction order."""
-        staged = self.staged_lines()
-        if staged is None:
-            return []
-        order = (staged.groupBy("batch_id").agg(F.min("_extracted_at").alias("first_at"))
-                 .orderBy("first_at", "batch_id").collect())
-        batches = [int(r["batch_id"]) for r in order]
-        complete = batches if input_finished else batches[:-1]
-        todo = [b for b in complete if not self.judged(b)]
-        if not todo:
-            return []
-        verdict = {int(r["batch_id"]): bool(r["accepted"]) for r in
-                   audit_flagged(staged.where(F.col("batch_id").isin(todo))
-                                 .select("batch_id", *PAYMENT_KEYS, "_bad"), PAYMENT).collect()}
-        applied = []
-        for batch_id in todo:
-            if verdict.get(batch_id):
-                self._upsert(staged, batch_id)
-                applied.append(batch_id)
-            else:
-                self._mark_rejected(batch_id)
-        return applied
-
-    def _upsert(self, staged: DataFrame, batch_id: int) -> None:
-        rows = conform(staged.where(F.col("batch_id") == F.lit(batch_id)), PAYMENT)
-        name = f"batch-{batch_id:012d}"
-        buckets = self.warehouse.bucketing(FACT)
+def payment_ingest(warehouse: Warehouse) -> BatchIngest:
+    """An ingest that upserts the whole rows of each accepted batch into the fact table."""
+    def upsert(step: str, rows: DataFrame, first_at: datetime, batch_id: int) -> None:
+        buckets = warehouse.bucketing(FACT)
         if buckets is None:
             def build() -> DataFrame:
-                fact = self.warehouse.table(FACT)
-                return conform(merge.upsert(fact, rows, PAYMENT_KEYS, PAYMENT_VALUES, update="all"), PAYMENT)
+                return conform(merge.upsert(warehouse.table(FACT), rows, PAYMENT_KEYS, PAYMENT_VALUES, update="all"), PAYMENT)
 
-            self.warehouse.commit({FACT: self.warehouse.step(name, FACT, build)})
+            warehouse.commit({FACT: warehouse.step(step, FACT, build)})
             return
         bucket_column, key, width = buckets
 
         def build_buckets() -> DataFrame:
-            touched = merge.upsert_buckets(self.warehouse.table(FACT), rows, PAYMENT_KEYS, bucket_column,
+            touched = merge.upsert_buckets(warehouse.table(FACT), rows, PAYMENT_KEYS, bucket_column,
                                            key_bucket(key, width), PAYMENT_VALUES, update="all")
             return touched.select(*[F.col(c).cast(PAYMENT.type_of(c)) for c in PAYMENT.columns],
                                   F.col(bucket_column).cast("bigint"))
 
-        location = self.warehouse.step(name, FACT, build_buckets, partition_by=[bucket_column])
-        self.warehouse.commit_buckets(FACT, location, bucket_column)
-
-    def _mark_rejected(self, batch_id: int) -> None:
-        self.spark.createDataFrame([(batch_id,)], "batch_id int").coalesce(1).write.mode("errorifexists") \
-            .parquet(self.warehouse.path("steps", f"batch-{batch_id:012d}", REJECTED))
-
-    def handle(self, lines: DataFrame, epoch_id: int) -> None:
-        """``foreachBatch`` handler; an empty micro-batch stages nothing."""
-        if not lines.isEmpty():
-            self.stage(lines, epoch_id)
-        self.apply_complete()
-
+        location = warehouse.step(step, FACT, build_buckets, partition_by=[bucket_column])
+        warehouse.commit_buckets(FACT, location, bucket_column)
 
-def extract_line_stream(spark: SparkSession, folder: str, file_pattern: str = "payment_extract.parquet",
-                        files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
-    """Extract lines as they arrive in Parquet files of ``folder`` matching the pattern
-    (also in nested folders with ``recursive``)."""
-    lookup = {"pathGlobFilter": file_pattern, "recursiveFileLookup": str(recursive).lower()}
-    schema = spark.read.options(**lookup).parquet(folder).schema
-    reader = spark.readStream.schema(schema).options(**lookup)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.parquet(folder)
+    return BatchIngest(warehouse, PAYMENT, "payment_extract", upsert)
 
 
 def run_ingest(warehouse: Warehouse, lines: DataFrame, input_finished: bool = True) -> DataFrame:
-    """Process every line that has arrived (one available-now run of the stream), then,
-    when ``input_finished``, apply the last batch too. Returns the fact table."""
-    ingest = ExtractIngest(warehouse)
-    query = (lines.writeStream.foreachBatch(ingest.handle)
-             .option("checkpointLocation", warehouse.path("checkpoints", "payment_extract"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    """Process every line that has arrived, then, when ``input_finished``, judge the last
+    batch too. Returns the fact table."""
+    ingest = payment_ingest(warehouse)
+    run_available(ingest, lines)
     if input_finished:
-        ingest.apply_complete(input_finished=True)
+        ingest.finish()
     return fact_rows(warehouse)
 
 
@@ -169,4 +57,4 @@ def payment_extract_stream_upsert(spark: SparkSession, source_dir: str) -> DataF
     """Ingest the payment extract as a stream into a fact table that starts as the
     current fact table, upserting each accepted batch whole."""
     warehouse = seeded_fact_warehouse(spark, source_dir, "payment-extract-stream-upsert", PAYMENT_BUCKET_WIDTH)
-    return run_ingest(warehouse, extract_line_stream(spark, one_table(source_dir, "payment_extract"), "*.parquet"))
+    return run_ingest(warehouse, file_stream(spark, one_table(source_dir, "payment_extract")))

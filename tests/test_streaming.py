@@ -2,15 +2,19 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from compare import differences
 from pyspark.sql import functions as F
 
 from quayside.plans import payments
+from quayside.plans.loading import provision
 from quayside.plans.reference_sql import reference_sql
+from quayside.streaming import actors as actor_stream
 from quayside.streaming import bookings as booking_stream
 from quayside.streaming import payments as payment_stream
+from quayside.streaming.batches import file_stream, run_available
 from quayside.warehouse import Warehouse
 
 
@@ -25,18 +29,14 @@ def test_booking_stream_restart_neither_loses_nor_repeats(spark, small):
     client = spark.read.parquet(f"{small}/client.parquet")
     hotel = spark.read.parquet(f"{small}/hotel.parquet")
     wh = Warehouse.fresh(spark, "test-booking-stream")
-    out, cp = wh.path("out"), wh.path("cp")
     first.write.parquet(os.path.join(landing, "arrival-1"))
-    stream = booking_stream.booking_file_stream(spark, landing, "*.parquet", recursive=True)
-    booking_stream.start_enrichment(stream, client, hotel, out, cp).awaitTermination()
+    booking_stream.start_enrichment(wh, file_stream(spark, landing, recursive=True), client, hotel).awaitTermination()
     # the stream stops here and restarts later, when more files have arrived
     second.write.parquet(os.path.join(landing, "arrival-2"))
-    stream = booking_stream.booking_file_stream(spark, landing, "*.parquet", recursive=True)
-    booking_stream.start_enrichment(stream, client, hotel, out, cp).awaitTermination()
+    booking_stream.start_enrichment(wh, file_stream(spark, landing, recursive=True), client, hotel).awaitTermination()
     # a third run with nothing new adds nothing
-    booking_stream.start_enrichment(stream, client, hotel, out, cp).awaitTermination()
-    result = spark.read.parquet(out)
-    assert differences(result, reference_sql("booking_enrichment"), small) is None
+    booking_stream.start_enrichment(wh, file_stream(spark, landing, recursive=True), client, hotel).awaitTermination()
+    assert differences(booking_stream.booking_record(wh), reference_sql("booking_enrichment"), small) is None
 
 
 @pytest.mark.parametrize("bucket_width", [None, 100])
@@ -58,9 +58,43 @@ def test_payment_ingest_with_batches_split_and_a_restart(spark, small, bucket_wi
             left, right = lines.where(lines.batch_id == batch_id).randomSplit([0.5, 0.5], seed=batch_id)
             left.coalesce(1).write.parquet(os.path.join(landing, f"batch-{batch_id:03d}-a"))
             right.coalesce(1).write.parquet(os.path.join(landing, f"batch-{batch_id:03d}-b"))
-        stream = payment_stream.extract_line_stream(spark, landing, "*.parquet", files_per_trigger=1,
-                                                    recursive=True)
+        stream = file_stream(spark, landing, files_per_trigger=1, recursive=True)
         fact = payment_stream.run_ingest(wh, stream, input_finished=(part == 1))
     assert differences(fact.select("payment_id", "customer_id", "staff_id", "rental_id", "amount",
                                    "payment_date"),
                        reference_sql("payment_extract_stream_upsert"), small) is None
+    # all batches are judged now, so one more line must stop the stream
+    lines.limit(1).coalesce(1).write.parquet(os.path.join(landing, "late"))
+    with pytest.raises(Exception, match="already judged"):
+        payment_stream.run_ingest(wh, file_stream(spark, landing, recursive=True))
+
+
+def test_actor_batches_are_judged_once_all_their_lines_are_there(spark):
+    def line(batch, file, number, actor, name):
+        return batch, file, datetime(2007, 1, batch, 0, 0, file), number, str(actor), name, "Day", None
+
+    def arrive(*rows):
+        spark.createDataFrame(rows, "batch_id int, file_id long, extracted_at timestamp_ntz, line_no int, actor_id string, "
+                              "first_name string, last_name string, last_update string").coalesce(1).write.parquet(
+            os.path.join(landing, f"arrival-{len(os.listdir(landing))}"))
+
+    def refresh():
+        run_available(ingest, file_stream(spark, landing, recursive=True))
+        return sorted((r.actor_id, r.first_name) for r in wh.table("stage.actor").collect())
+
+    landing, wh = arrivals_folder(), Warehouse.fresh(spark, "test-actor-stream")
+    provision(wh)
+    announced = spark.createDataFrame([(1, 1, 1), (2, 2, 1), (3, 2, 1), (4, 3, 2), (5, 4, 1)], "file_id long, batch_id int, lines long")
+    ingest = actor_stream.actor_ingest(wh, announced)
+    arrive(line(2, 2, 2, 7, "Ann"))
+    assert refresh() == []  # one file of batch 2 is missing
+    arrive(line(2, 3, 2, 8, "Bob"))
+    assert refresh() == [(7, "Ann"), (8, "Bob")]
+    arrive(line(1, 1, 2, 7, "Old"))
+    assert refresh() == [(7, "Ann"), (8, "Bob")]  # batch 1 is older
+    arrive(line(3, 4, 2, 7, "Eve"), line(3, 4, 3, 7, "Eve"))
+    assert refresh() == [(7, "Ann"), (8, "Bob")]  # batch 3 repeats a key
+    assert {r.batch_id: r.accepted for r in ingest.verdicts().collect()} == {1: True, 2: True, 3: False}
+    arrive(line(4, 5, 2, 7, "Ida"), line(4, 5, 3, 8, "Ida"))
+    with pytest.raises(Exception, match="more lines than announced"):
+        refresh()
