@@ -2,7 +2,7 @@
 
 Jobs that write (extract files, landing and stage tables, stream progress) keep their
 files under the folder the cluster names in ``spark.checkpoint.dir`` (or, when that is
-unset, the session's ``spark.sql.warehouse.dir``). That folder is shared by all
+unset, the session's ``spark.sql.warehouse.dir``). That folder must be shared by all
 executors, so a job that loses an executor can re-read what an earlier stage wrote.
 The setting is read from the session; it is never replaced here.
 """
@@ -46,7 +46,8 @@ def build_session(master: str = "local[*]", app_name: str = "quayside", shuffle_
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; without it, the session's
-    table warehouse folder (``spark.sql.warehouse.dir``), which is shared as well."""
+    table warehouse folder (``spark.sql.warehouse.dir``). That one is a local folder unless
+    it is set, so name a shared one before running on a cluster."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
         configured = spark.conf.get("spark.sql.warehouse.dir", None)
