@@ -34,6 +34,13 @@ def _star(edges: DataFrame) -> DataFrame:
     return edges.join(lowest, "a")
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether each node ``a`` has one lower neighbour ``b``, which has none itself."""
+    ends = edges.selectExpr("a", "1 as lower", "0 as higher").union(edges.selectExpr("b", "0", "1"))
+    return ends.groupBy("a").agg(F.sum("lower").alias("lower"), F.max("higher").alias("higher")).where(
+        "lower + higher > 1 and lower > 0").count() == 0
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph (a, b) with their smallest reachable node.
 
@@ -41,17 +48,14 @@ def components(edges: DataFrame) -> DataFrame:
     empty graph gives no rows. Loops and repeated links do not matter.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    edges, state = stored(edges, "links"), None
-    while True:
-        found = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if found == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        state = found
+    edges = stored(edges, "links")
+    while not _settled(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _star(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         small = _star(large)
         edges = stored(small.select(F.col("b").alias("a"), F.col("low").alias("b"))
                        .union(small.select("a", F.col("low").alias("b"))).where("a > b").distinct(), "links")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
 def link_within(members: DataFrame, similar: Callable[[pd.Series], np.ndarray]) -> DataFrame:
