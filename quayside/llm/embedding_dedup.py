@@ -31,7 +31,8 @@ def _matrix(payload: pd.Series) -> np.ndarray:
 
 
 def _cells(vectors: DataFrame) -> DataFrame:
-    """One cell number per table for each vector; vectors of other lengths do not meet."""
+    """One cell number per table for each vector. It takes in the table, the label and the
+    vector's length, so only vectors that may be linked meet."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, part in batch.groupby(batch["embedding"].map(len)):
@@ -41,14 +42,14 @@ def _cells(vectors: DataFrame) -> DataFrame:
                 for at in range(0, len(part), 1024):
                     rows = part.iloc[at: at + 1024]
                     steps = np.floor((_matrix(rows["embedding"]) @ planes + shifts) / WIDTH).astype(np.int64)
-                    cells = np.full((len(rows), TABLES), size, np.uint64)
+                    labels = rows["label"].to_numpy().astype(np.uint64)
+                    cells = mix(labels * BASE + np.uint64(size))[:, None] + np.arange(TABLES, dtype=np.uint64)
                     for k in range(PROJECTIONS):
                         cells = cells * BASE + steps[:, k::PROJECTIONS].astype(np.uint64)
-                    yield pd.DataFrame({"node": rows["vec_id"], "label": rows["label"],
-                                        "cells": list(mix(cells).view(np.int64))})
+                    yield pd.DataFrame({"node": rows["vec_id"], "cells": list(mix(cells).view(np.int64))})
 
     return vectors.select("vec_id", "label", "embedding").mapInPandas(
-        run, "node long, label int, cells array<long>")
+        run, "node long, cells array<long>")
 
 
 def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -62,16 +63,17 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite
-                           & F.exists("embedding", lambda x: x != 0)).select("vec_id", "label", "embedding")
-    whole = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    whole = stored(whole, "vectors")
-    members = usable.join(whole, ["label", "embedding"]).select("vec_id", "node", "copies")
+                           & F.exists("embedding", lambda x: x != 0)).select(
+        "vec_id", "label", "embedding", F.xxhash64("label", "embedding").alias("key_a"),
+        F.xxhash64(F.lit(1), "label", "embedding").alias("key_b"))
+    keys = ["key_a", "key_b"]  # 128 bits stand for a vector where only its number is asked for
+    whole = stored(usable.groupBy("label", "embedding", *keys).agg(
+        F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
+    members = usable.select("vec_id", *keys).join(whole.select("node", "copies", *keys), keys)
     cells = _cells(whole.select(F.col("node").alias("vec_id"), "label", "embedding")).select(
-        "node", "label", F.posexplode("cells").alias("table", "cell"))
-    lowest = (cells.groupBy("label", "table", "cell").agg(F.min("node").alias("low"), F.count("*").alias("n"))
-              .where("n > 1"))
-    met = components(cells.join(lowest, ["label", "table", "cell"]).select(
-        F.col("node").alias("a"), F.col("low").alias("b")))
+        "node", F.explode("cells").alias("cell"))
+    lowest = cells.groupBy("cell").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
+    met = components(cells.join(lowest, "cell").select(F.col("node").alias("a"), F.col("low").alias("b")))
     grouped = met.union(met.select("component", "component").distinct()).toDF("node", "group")
     payload = whole.join(grouped, "node").select("group", "node", "copies", F.col("embedding").alias("payload"))
 
