@@ -44,22 +44,23 @@ def _shingles(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         grams = gram_hashes(words, SHINGLE)
         counts = np.diff(first)
         owner = np.repeat(np.arange(len(texts)), counts)
-        whole = np.flatnonzero(owner[:len(grams)] == owner[SHINGLE - 1:]) if len(grams) else np.empty(0, int)
-        owners, values = owner[whole], grams[whole]
-        short = np.flatnonzero((counts > 0) & (counts < SHINGLE))
-        values = np.append(values, [gram_hashes(words[first[i]: first[i + 1]], int(counts[i]))[0] for i in short])
-        owners, values = np.append(owners, short), values.astype(np.uint64)
-        order = np.lexsort((values, owners))
-        owners, values = owners[order], values[order]
-        new = np.ones(len(values), bool)
-        new[1:] = (owners[1:] != owners[:-1]) | (values[1:] != values[:-1])
-        owners, values = owners[new], values[new]
-        yield texts.first, values, np.searchsorted(owners, np.arange(len(texts) + 1))
+        whole = owner[:len(grams)] == owner[SHINGLE - 1:][:len(grams)]
+        sizes = np.where(counts < SHINGLE, counts > 0, counts - SHINGLE + 1)
+        bounds = np.r_[0, np.cumsum(sizes)]
+        values, new = np.empty(bounds[-1], np.uint64), np.ones(bounds[-1], bool)
+        values[np.repeat(counts >= SHINGLE, sizes)] = grams[whole]
+        for i in np.flatnonzero((counts > 0) & (counts < SHINGLE)):
+            values[bounds[i]] = gram_hashes(words[first[i]: first[i + 1]], int(counts[i]))[0]
+        for i in np.flatnonzero(sizes > 1):
+            values[bounds[i]: bounds[i + 1]].sort()
+        new[1:] = values[1:] != values[:-1]
+        new[bounds[:-1][sizes > 0]] = True
+        yield texts.first, values[new], np.r_[0, np.cumsum(new)][bounds]
 
 
 def _signatures(docs: DataFrame, depth: int) -> DataFrame:
     """Per text with a word: two hashes of its shingle set, and its prefix in each tree."""
-    seeds = mix(np.arange(1, TREES * depth + 1, dtype=np.uint64) * BASE) | np.uint64(1)
+    seeds = mix(np.arange(1, TREES * depth + 1, dtype=np.uint64) * BASE).view(np.uint32).reshape(-1, 2) | np.uint32(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,8 +70,9 @@ def _signatures(docs: DataFrame, depth: int) -> DataFrame:
                     continue
                 cuts = bounds[filled]
                 prefix = np.zeros((TREES, len(filled)), np.uint64)
-                for k, seed in enumerate(seeds):
-                    low = np.minimum.reduceat((values ^ (seed >> np.uint64(7))) * seed, cuts)
+                halves = values.astype(np.uint32)
+                for k, (flip, factor) in enumerate(seeds):
+                    low = np.minimum.reduceat((halves ^ flip) * factor, cuts)
                     prefix[k % TREES] = prefix[k % TREES] * BASE + low
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").take(pa.array(first + filled)),
@@ -136,9 +138,9 @@ def join_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
     members = stored(signed.select("doc_id", "set_a", "set_b").join(sets, ["set_a", "set_b"])
                      .select("doc_id", "node", "copies"), "members")
     nodes = signed.join(members.where("doc_id = node"), "doc_id").select(
-        "node", F.posexplode("prefixes").alias("tree", "prefix"))
-    lowest = nodes.groupBy("tree", "prefix").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
-    met = components(nodes.join(lowest, ["tree", "prefix"]).select(F.col("node").alias("a"), F.col("low").alias("b")))
+        "node", F.explode("prefixes").alias("prefix"))  # each tree has its own hash values
+    lowest = nodes.groupBy("prefix").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
+    met = components(nodes.join(lowest, "prefix").select(F.col("node").alias("a"), F.col("low").alias("b")))
     grouped = met.union(met.select("component", "component").distinct()).toDF("node", "group")
     copies = members.where("doc_id = node").select("node", "copies")
     payload = _sets(named.join(grouped.join(copies, "node"), named.doc_id == F.col("node")))

@@ -79,6 +79,13 @@ def test_near_duplicates(docs):
     assert found == {i: (i, 0) for i in TEXTS} | {1: (1, 2), 2: (1, 2), 3: (1, 2), 7: (7, 1), 8: (7, 1)}
 
 
+def test_near_duplicates_whatever_texts_lie_beside_them(spark):
+    alone = spark.createDataFrame([(1, LONG)], "doc_id long, text string")
+    beside = spark.createDataFrame([(2, LONG), (3, "one")], "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: (r.class_id, r.n_links) for r in shingle_join.join_near_duplicates(alone.union(beside)).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), 3: (3, 0)}
+
+
 def test_vectors(spark):
     draw = np.random.default_rng(2)
     base = draw.normal(size=16)
