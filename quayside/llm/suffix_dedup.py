@@ -131,15 +131,21 @@ def _ranked_strings(docs: DataFrame, threshold: int) -> DataFrame:
 
 
 def _later_strings(strings: DataFrame, threshold: int) -> DataFrame:
-    """Places of strings that a row of the same representative and part has had before."""
+    """Places of strings that a span of the same representative and part has had before. A
+    span comes once for each time its document's row is repeated, but is never before itself."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, seen = None, set()
+        group, span, seen = None, None, set()
         for batch in batches:
             rows, starts, sizes = [], [], []
             nths, ranks = batch.column("nth"), batch.column("ranks")
-            for i, key in enumerate(zip(batch.column("rank").to_pylist(), batch.column("part").to_pylist())):
+            keys, places = (zip(*(batch.column(c).to_pylist() for c in columns))
+                            for columns in (("rank", "part"), ("doc_id", "start")))
+            for i, (key, place) in enumerate(zip(keys, places)):
                 if key != group:
                     group, seen = key, set()
+                elif place == span:
+                    continue
+                span = place
                 own = ranks[i].values.to_numpy()
                 known = np.fromiter(map(seen.__contains__, own.tolist()), bool, len(own))
                 seen.update(own[~known].tolist())

@@ -55,6 +55,13 @@ def test_repeated_strings(docs):
     assert {r.doc_id: r.text or "" for r in replaced.collect()} == {i: b.decode(errors="ignore") for i, b in want.items()}
 
 
+def test_a_repeated_row_does_not_repeat_itself(spark):
+    first, *edges = (" ".join(DRAW.choices(WORDS, k=40)) for _ in range(4))
+    rows = [(1, f"{first}[{PASSAGE}]{edges[0]}"), *[(2, f"{edges[1]}({PASSAGE}){edges[2]}")] * 2]
+    left = suffix_dedup.remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.kept.decode()) for r in left) == [rows[0], *[(2, f"{edges[1]}(){edges[2]}")] * 2]
+
+
 def test_repeated_passages(docs):
     uses = {}
     for text in TEXTS.values():
