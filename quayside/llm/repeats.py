@@ -3,9 +3,13 @@ left of a text once places are removed."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+KEY = ["doc_id", "text_id"]
+
 
 def repeated(places: DataFrame, keys: list[str]) -> DataFrame:
     """The rows of ``places`` whose keys occur more than once. The keys are counted with
@@ -14,9 +18,21 @@ def repeated(places: DataFrame, keys: list[str]) -> DataFrame:
     return places.join(common, keys, "left_semi")
 
 
+def identified(docs: DataFrame, *more: str) -> DataFrame:
+    """``docs`` (doc_id, text and ``more``) with a ``text_id``, which tells rows without a
+    doc_id apart by their text. It is null where there is a doc_id, and so takes little room."""
+    return docs.select("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_id"), "text", *more)
+
+
+def owners(batch: pa.RecordBatch, rows: np.ndarray | list[int]) -> list[pa.Array]:
+    """The doc_id and text_id of the given rows of a batch."""
+    return [batch.column(c).take(pa.array(rows, pa.int64())) for c in KEY]
+
+
 def with_places(docs: DataFrame, places: DataFrame, columns: list[str], how: str, *more: str) -> DataFrame:
-    """``docs`` (doc_id, text and ``more``) with the ``places`` (doc_id, columns) of each as an
-    array of structs; a null doc_id is a value like any other."""
-    listed = places.groupBy(F.col("doc_id").alias("at_doc")).agg(F.collect_list(F.struct(*columns)).alias("places"))
-    return (docs.select("doc_id", "text", *more).join(listed, F.col("doc_id").eqNullSafe(F.col("at_doc")), how)
-            .select("doc_id", "text", *more, "places"))
+    """``docs`` (``identified``, with ``more``) with the ``places`` (doc_id, text_id, columns) of
+    each as an array of structs."""
+    listed = (places.groupBy(F.col("doc_id").alias("at_doc"), F.col("text_id").alias("at_text"))
+              .agg(F.collect_list(F.struct(*columns)).alias("places")))
+    same = F.col("doc_id").eqNullSafe(F.col("at_doc")) & F.col("text_id").eqNullSafe(F.col("at_text"))
+    return docs.join(listed, same, how).select(*KEY, "text", *more, "places")

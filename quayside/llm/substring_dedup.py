@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.llm.arrays import covered, gram_hashes, run_hashes, slices, word_bounds
-from quayside.llm.repeats import repeated, with_places
+from quayside.llm.repeats import KEY, identified, owners, repeated, with_places
 from quayside.sources.tables import read_table
 
 WINDOW = 35
@@ -42,10 +42,10 @@ def _anchors(docs: DataFrame, window: int) -> DataFrame:
                 at = np.arange(len(grams)) - first[owner[:len(grams)]]
                 use = np.flatnonzero(cover[at % PERIOD] & (owner[:len(grams)] == owner[span - 1:][:len(grams)]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(grams[use].view(np.int64)), batch.column("doc_id").take(pa.array(texts.first + owner[use])),
-                     pa.array(at[use], pa.int32())], ["anchor", "doc_id", "at"])
+                    [pa.array(grams[use].view(np.int64)), *owners(batch, texts.first + owner[use]),
+                     pa.array(at[use], pa.int32())], ["anchor", *KEY, "at"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "anchor long, doc_id long, at int")
+    return docs.select(*KEY, "text").mapInArrow(run, "anchor long, doc_id long, text_id long, at int")
 
 
 def _windows(docs: DataFrame, window: int) -> DataFrame:
@@ -67,10 +67,10 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
                 use = np.flatnonzero(near[:len(grams)] & (owner[:len(grams)] == owner[window - 1:][:len(grams)]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(grams[use].view(np.int64)), pa.array(gram_hashes(words, window, 1)[use].view(np.int64)),
-                     batch.column("doc_id").take(pa.array(texts.first + owner[use])),
-                     pa.array(use - first[owner[use]], pa.int32())], ["hash_a", "hash_b", "doc_id", "at"])
+                     *owners(batch, texts.first + owner[use]), pa.array(use - first[owner[use]], pa.int32())],
+                    ["hash_a", "hash_b", *KEY, "at"])
 
-    return docs.mapInArrow(run, "hash_a long, hash_b long, doc_id long, at int")
+    return docs.mapInArrow(run, "hash_a long, hash_b long, doc_id long, text_id long, at int")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -79,10 +79,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     ``docs`` has (doc_id, text); other columns are ignored. Words are runs of characters
     between blanks; windows are judged on the input, and no copy is spared. Returns doc_id,
     ``kept_text`` (kept words joined by one space), ``n_words`` and ``n_removed``. A null text
-    is empty. Rows that share a doc_id must share their text: they count as repeats.
+    is empty. Rows that share a doc_id must share their text: they count as repeats. Rows
+    without a doc_id may have any text.
     """
     if window < PERIOD:
         raise ValueError(f"a window must have at least {PERIOD} words")
+    docs = identified(docs)
     near = with_places(docs, repeated(_anchors(docs, window), ["anchor"]), ["at"], "inner")
     found = repeated(_windows(near, window), ["hash_a", "hash_b"])
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.arrays import BASE, Texts, covered, mix, run_hashes, slices
 from quayside.llm.linking import stored
-from quayside.llm.repeats import repeated, with_places
+from quayside.llm.repeats import KEY, identified, owners, repeated, with_places
 from quayside.sources.tables import read_table
 
 THRESHOLD = 100
@@ -85,12 +85,11 @@ def _representatives(docs: DataFrame, threshold: int) -> DataFrame:
                 whole = run_hashes(texts.data, low, low + count + threshold - 1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rank.view(np.int64)), pa.array(whole.view(np.int64)),
-                     batch.column("doc_id").take(pa.array(texts.first + text)),
-                     pa.array(start, pa.int32()), pa.array(count, pa.int32())],
-                    ["rank", "span_rank", "doc_id", "start", "strings"])
+                     *owners(batch, texts.first + text), pa.array(start, pa.int32()), pa.array(count, pa.int32())],
+                    ["rank", "span_rank", *KEY, "start", "strings"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "rank long, span_rank long, doc_id long, start int, strings int")
+    return docs.select(*KEY, "text").mapInArrow(
+        run, "rank long, span_rank long, doc_id long, text_id long, start int, strings int")
 
 
 def _fields(batch: pa.RecordBatch, texts: Texts, *fields: str) -> tuple[np.ndarray, ...]:
@@ -122,12 +121,13 @@ def _ranked_strings(docs: DataFrame, threshold: int) -> DataFrame:
                 bounds = pa.array(np.r_[heads, len(span)], pa.int32())
                 of = span[heads]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rank[of]), pa.array(part[heads]), batch.column("doc_id").take(pa.array(texts.first + text[of])),
+                    [pa.array(rank[of]), pa.array(part[heads]), *owners(batch, texts.first + text[of]),
                      pa.array(start[of]), pa.ListArray.from_arrays(bounds, pa.array(nth, pa.int32())),
                      pa.ListArray.from_arrays(bounds, pa.array(found.view(np.int64)))],
-                    ["rank", "part", "doc_id", "start", "nth", "ranks"])
+                    ["rank", "part", *KEY, "start", "nth", "ranks"])
 
-    return docs.mapInArrow(run, "rank long, part long, doc_id long, start int, nth array<int>, ranks array<long>")
+    return docs.mapInArrow(
+        run, "rank long, part long, doc_id long, text_id long, start int, nth array<int>, ranks array<long>")
 
 
 def _later_strings(strings: DataFrame, threshold: int) -> DataFrame:
@@ -139,7 +139,7 @@ def _later_strings(strings: DataFrame, threshold: int) -> DataFrame:
             rows, starts, sizes = [], [], []
             nths, ranks = batch.column("nth"), batch.column("ranks")
             keys, places = (zip(*(batch.column(c).to_pylist() for c in columns))
-                            for columns in (("rank", "part"), ("doc_id", "start")))
+                            for columns in (("rank", "part"), (*KEY, "start")))
             for i, (key, place) in enumerate(zip(keys, places)):
                 if key != group:
                     group, seen = key, set()
@@ -158,23 +158,23 @@ def _later_strings(strings: DataFrame, threshold: int) -> DataFrame:
                     sizes.append(at[tails] - at[heads] + threshold)
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(rows)), pa.array(np.concatenate(starts), pa.int32()),
-                     pa.array(np.concatenate(sizes), pa.int32())], ["doc_id", "start", "size"])
+                    [*owners(batch, rows), pa.array(np.concatenate(starts), pa.int32()),
+                     pa.array(np.concatenate(sizes), pa.int32())], [*KEY, "start", "size"])
 
-    return (strings.repartition("rank", "part").sortWithinPartitions("rank", "part", "doc_id", "start")
-            .mapInArrow(run, "doc_id long, start int, size int"))
+    return (strings.repartition("rank", "part").sortWithinPartitions("rank", "part", *KEY, "start")
+            .mapInArrow(run, "doc_id long, text_id long, start int, size int"))
 
 
 def _repeated_places(docs: DataFrame, threshold: int) -> DataFrame:
-    """Start and size of what repeats an earlier string (doc_id, start, size)."""
+    """Start and size of what repeats an earlier string (doc_id, text_id, start, size)."""
     if threshold <= PREFIX:
         raise ValueError(f"the threshold must be above {PREFIX} bytes")
     spans = stored(repeated(_representatives(docs, threshold), ["rank"]), "spans")
     kinds = spans.groupBy("rank", "span_rank").agg(
-        F.min(F.struct("doc_id", "start", "strings")).alias("first"), F.count("*").alias("uses"))
+        F.min(F.struct(*KEY, "start", "strings")).alias("first"), F.count("*").alias("uses"))
     whole = (spans.join(kinds.where("uses > 1").select("rank", "span_rank", "first"), ["rank", "span_rank"])
-             .where(F.struct("doc_id", "start") > F.struct("first.doc_id", "first.start"))
-             .select("doc_id", "start", (F.col("strings") + threshold - 1).alias("size")))
+             .where(F.struct(*KEY, "start") > F.struct("first.doc_id", "first.text_id", "first.start"))
+             .select(*KEY, "start", (F.col("strings") + threshold - 1).alias("size")))
     mixed = (kinds.groupBy("rank").agg(F.count("*").alias("kinds")).where("kinds > 1")
              .select("rank", F.ceil(F.col("kinds") / PART_SPANS).alias("parts")))
     near = with_places(docs, kinds.join(mixed, "rank").select("rank", "parts", "first.*"),
@@ -203,9 +203,12 @@ def remove_repeated_strings(docs: DataFrame, threshold: int = THRESHOLD) -> Data
 
     ``docs`` has (doc_id, text); other columns are ignored. Returns doc_id, ``kept`` (the
     remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (runs of removed bytes). A null
-    text is empty. A null doc_id comes before all others. doc_id is a key: rows that share
-    one must share their text, and are judged as that one text.
+    text is empty. doc_id is a key: rows that share one must share their text, and are judged
+    as that one text. Rows without a doc_id come before all others, in an order of their own;
+    only those with equal texts are judged as one.
     """
+    docs = identified(docs)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts, left, bounds, removed, runs in _cut(batch):
@@ -225,6 +228,7 @@ def replace_texts(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     text. Bytes of a character that a cut has parted are dropped; a null text stays null."""
     rest = [c for c in docs.columns if c not in ("doc_id", "text")]
     packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *rest).alias("rest"))
+    known = identified(packed, "rest")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,7 +239,7 @@ def replace_texts(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(kept, pa.string()), part.column("rest")], ["doc_id", "text", "rest"])
 
-    return (with_places(packed, _repeated_places(docs, threshold), ["start", "size"], "left", "rest")
+    return (with_places(known, _repeated_places(identified(docs), threshold), ["start", "size"], "left", "rest")
             .mapInArrow(run, packed.schema)
             .select(*[F.col(c) if c in ("doc_id", "text") else F.col("rest").getField(c).alias(c) for c in docs.columns]))
 

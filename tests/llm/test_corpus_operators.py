@@ -76,6 +76,17 @@ def test_repeated_passages(docs):
         assert r.kept_text == " ".join(w for k, w in enumerate(words) if k not in gone)
 
 
+def test_places_in_a_row_without_an_id_are_its_own(spark):
+    first, second, other = (" ".join(DRAW.choices(WORDS, k=k)) for k in (60, 60, 250))
+    rows = [(None, f"{first} [ {PASSAGE} ] {second} ( {PASSAGE} )"), (None, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = {f"{first} [ {PASSAGE} ] {second} ()", other}
+    assert {r.kept.decode() for r in suffix_dedup.remove_repeated_strings(docs).collect()} == want
+    assert {r.text for r in suffix_dedup.replace_texts(docs).collect()} == want
+    found = {r.kept_text for r in substring_dedup.remove_repeated_passages(docs).collect()}
+    assert found == {f"{first} [ ] {second} ( )", other}
+
+
 def test_the_cover_has_every_difference():
     cover, period = substring_dedup.COVER, substring_dedup.PERIOD
     assert {(a - b) % period for a in cover for b in cover} == set(range(period))
