@@ -1,8 +1,7 @@
-"""Repeated byte strings by distributed prefix doubling over a sparse set of suffixes.
+"""Repeated byte strings by fingerprints of a sparse set of suffixes.
 
-The rank of a suffix by its first ``2 h`` bytes comes from the pair of ranks, ``h`` bytes
-apart, by its first ``h``. Ranks are 64-bit fingerprints, so a task doubles them where the
-text lies; Spark brings equal ranks together and drops suffixes whose rank is unique.
+The rank of a suffix is a 64-bit fingerprint of its first bytes, which a task computes where
+the text lies. Spark brings equal ranks together, once, and drops suffixes whose rank is unique.
 
 1. Of every string of the threshold's length, the suffix with the smallest 24-byte rank
    represents it, so equal strings have equal representatives: one suffix in 39 or so is
