@@ -1,9 +1,8 @@
 """Near-duplicate texts by the Jaccard similarity of their five-word shingles.
 
-An LSH forest of MinHash signatures proposes groups: each tree sorts texts by a prefix of
-its own hash values. The prefix is shortened, from full depth, until texts at the
-threshold meet in some tree with the target recall. All texts of a group are then
-compared exactly.
+MinHash bands propose groups: texts meet if all hash values of some band are equal. The
+length of the bands follows from the threshold: the longest at which texts at the threshold
+meet with the target recall. All texts of a group are then compared exactly.
 """
 
 from __future__ import annotations
