@@ -51,11 +51,10 @@ def convert_currency(df: DataFrame, amount: str = "booking_cost", currency: str
     ``from_currency`` exactly (case and spaces matter). A null amount stays null but is
     still relabelled; other currencies keep amount and label."""
     hit = F.col(currency) == F.lit(from_currency)
-    return df.withColumns({
-        amount: F.when(hit, F.col(amount).cast("double") * F.lit(rate).cast("double"))
-                 .otherwise(F.col(amount).cast("double")),
-        currency: F.when(hit, F.lit(to_currency)).otherwise(F.col(currency)),
-    })
+    converted = df.withColumn(
+        amount, F.when(hit, F.col(amount).cast("double") * F.lit(rate).cast("double"))
+                 .otherwise(F.col(amount).cast("double")))
+    return replace_value(converted, currency, from_currency, to_currency)
 
 
 def replace_value(df: DataFrame, column: str, old: str, new: str) -> DataFrame:
