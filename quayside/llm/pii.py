@@ -135,13 +135,13 @@ class SpanField:
 
     def spans(self, text: str, run: list[tuple[int, int]]) -> list[Span]:
         """The most likely spans of a run."""
-        _, scores = self._scores(text, run)
         best: list[tuple[float, int, int]] = [(0.0, 0, -1)]
         for j in range(1, len(run) + 1):
             choice = (best[j - 1][0], j - 1, -1)
             for i in range(max(0, j - MAX_TOKENS), j):
-                kind = int(scores[i, j].argmax())
-                choice = max(choice, (best[i][0] + float(scores[i, j][kind]), i, kind))
+                scores = self.weights[_features(text, run[i][0], run[j - 1][1], j - i)].sum(0)
+                kind = int(scores.argmax())
+                choice = max(choice, (best[i][0] + float(scores[kind]), i, kind))
             best.append(choice)
         found, j = [], len(run)
         while j:
@@ -179,12 +179,11 @@ def find_spans(text: str, field: SpanField) -> list[Span]:
     spans = pattern_spans(text)
     taken, at, more = sorted(spans), 0, []
     for run in _runs(text):
-        for low in range(0, len(run), 64):
-            for start, end, kind in field.spans(text, run[low: low + 64]):
-                while at < len(taken) and taken[at][1] <= start:
-                    at += 1
-                if not any(s < end and e > start for s, e, _ in taken[at: at + len(KINDS)]):
-                    more.append((start, end, kind))
+        for start, end, kind in field.spans(text, run):
+            while at < len(taken) and taken[at][1] <= start:
+                at += 1
+            if not any(s < end and e > start for s, e, _ in taken[at: at + len(KINDS)]):
+                more.append((start, end, kind))
     return sorted(spans + more, key=lambda s: (s[0], s[2]))
 
 
