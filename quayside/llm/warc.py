@@ -29,7 +29,8 @@ from quayside.sources.tables import read_table
 
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 32 << 10
-SAMPLE_BYTES = 2 << 20  # records that a dictionary is built from
+SAMPLE_BYTES = 2 << 20  # what a dictionary is built from
+PIECE_BYTES = 128 << 10  # of one record at most, so that a few long ones don't fill the sample
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -61,11 +62,11 @@ def write_archive(records: Iterator[bytes], folder: str) -> tuple[str, int]:
     first, size = [], 0
     for record in records:
         first.append(record)
-        size += len(record)
+        size += min(len(record), PIECE_BYTES)
         if size >= SAMPLE_BYTES:
             break
     try:
-        shared = zstandard.train_dictionary(DICTIONARY_BYTES, first)
+        shared = zstandard.train_dictionary(DICTIONARY_BYTES, [record[:PIECE_BYTES] for record in first])
     except zstandard.ZstdError:
         shared = None
     packer = zstandard.ZstdCompressor(dict_data=shared)
