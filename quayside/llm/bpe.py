@@ -30,7 +30,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 CACHED = 600_000  # words whose tokens a worker remembers
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in the vocabulary file: itself if printable
     and no blank, else the next one from code point 256 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -44,7 +44,7 @@ class Transducer:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        letters = _byte_letters()
+        letters = byte_letters()
         self.bytes_of = {i: bytes(letters[c] for c in token) for token, i in spec["model"]["vocab"].items()
                          if all(c in letters for c in token)}
         self.id_of = {token: i for i, token in self.bytes_of.items()}

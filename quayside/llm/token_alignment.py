@@ -14,53 +14,75 @@ bounded, however large the corpus is, and is the only thing sent to every task.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.bpe import PIECES, byte_letters
 from quayside.llm.linking import stored
 from quayside.sources.tables import read_table
 
 PIECE = 256  # steps of the merge walk in one piece
 RUN_CHARS = 1 << 20
+BLANKS = 50_000
+LONG_BLANK = re.compile(rf"\s{{{BLANKS}}}")
 
 
 class Vocabulary:
-    """Token ids of one tokenizer, the bytes and the number of bytes of each."""
+    """Token ids of one tokenizer: how each is written, and its bytes."""
 
     def __init__(self, bytes_of: list[bytes]):
         self.bytes_of = bytes_of
         self.sizes = np.fromiter(map(len, bytes_of), np.int64, len(bytes_of))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.letters = np.frombuffer(b"".join(bytes_of), np.uint8)
         digits = len(str(max(len(bytes_of) - 1, 0)))
         self.last, self.inner = (np.array([f"{i}{mark}" for i in range(len(bytes_of))], f"S{digits + 1}")
                                  for mark in self.marks)
 
+    def spell(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes of a run of tokens."""
+        sizes = self.sizes[ids]
+        return self.letters[np.arange(sizes.sum()) + np.repeat(self.starts[ids] - np.cumsum(sizes) + sizes, sizes)]
+
 
 class ByteLevel(Vocabulary):
-    """A byte-level BPE file of the tokenizers library; it reads a space before each text."""
+    """A byte-level BPE file of the tokenizers library; it reads a space before each text.
+
+    Where ids follow the merge list, tiktoken gives the same tokens four times as fast. Only
+    very long runs of blanks are too much for its pattern matcher."""
 
     marks = "|,"
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.coder = Tokenizer.from_file(path)
         self.coder.encode_special_tokens = True
         self.coder.no_truncation()
         self.coder.no_padding()
-        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        rest = [b for b in range(256) if b not in printable]
-        letters = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(rest)}
-        names = map(self.coder.id_to_token, range(self.coder.get_vocab_size()))
-        super().__init__([bytes(letters[c] for c in t) if t and all(c in letters for c in t) else (t or "").encode() for t in names])
+        letters = byte_letters()
+        names = [self.coder.id_to_token(i) or "" for i in range(self.coder.get_vocab_size())]
+        super().__init__([bytes(letters[c] for c in t) if all(c in letters for c in t) else t.encode() for t in names])
+        with open(path, encoding="utf-8") as file:
+            merges = json.load(file)["model"]["merges"]
+        made = [self.coder.token_to_id("".join(m.split(" ") if isinstance(m, str) else m)) for m in merges]
+        special = self.coder.get_added_tokens_decoder()
+        self.fast = tiktoken.Encoding("byte-level", pat_str=PIECES.pattern, special_tokens={}, mergeable_ranks={
+            token: i for i, token in enumerate(self.bytes_of) if token and i not in special}) if made == sorted(made) else None
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.coder.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
+        return [self.fast.encode_ordinary(f" {t}") if self.fast and not (len(t) > BLANKS and LONG_BLANK.search(t))
+                else self.coder.encode(f" {t}", add_special_tokens=False).ids for t in texts]
 
 
 class Pieces(Vocabulary):
@@ -131,15 +153,26 @@ def _runs(texts: list[str | None]) -> Iterator[tuple[int, int]]:
         yield first, len(texts)
 
 
-def _agreed(a: Vocabulary, b: Vocabulary, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
-    """Ids by both tokenizers; none where a text is empty or either changes its bytes."""
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and where each text's begin."""
+    bounds = np.r_[0, np.cumsum([len(x) for x in lists])].astype(np.int64)
+    return np.fromiter(chain.from_iterable(lists), np.int64, bounds[-1]), bounds
+
+
+def _agreed(vocabularies: tuple[Vocabulary, Vocabulary], texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Ids and bounds by both tokenizers; none where a text is empty or either changes its bytes."""
     filled = [text or "" for text in texts]
-    ids_a, ids_b = a.encode(filled), b.encode(filled)
-    for i, text in enumerate(filled):
-        data = b" " + text.encode()
-        if not text or any(b"".join(map(v.bytes_of.__getitem__, ids[i])) != data for v, ids in ((a, ids_a), (b, ids_b))):
-            ids_a[i] = ids_b[i] = []
-    return ids_a, ids_b
+    data = [f" {text}".encode() if text else b"" for text in filled]
+    lists = [v.encode(filled) for v in vocabularies]
+    changed = {i for i, text in enumerate(data) if not text}
+    for v, ids in zip(vocabularies, lists):
+        flat, bounds = _flat(ids)
+        spelled, ends = v.spell(flat).tobytes(), np.r_[0, np.cumsum(v.sizes[flat])][bounds].tolist()
+        changed.update(i for i, text in enumerate(data) if spelled[ends[i]: ends[i + 1]] != text)
+    for i in changed:
+        for ids in lists:
+            ids[i] = []
+    return [_flat(ids) for ids in lists]
 
 
 def _aligned(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
@@ -150,10 +183,7 @@ def _aligned(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for first, last in _runs(texts):
-                lists = _agreed(a, b, texts[first:last])
-                (bounds_a, ids_a), (bounds_b, ids_b) = (
-                    (np.r_[0, np.cumsum([len(x) for x in ids])].astype(np.int64), np.array([i for x in ids for i in x], np.int64))
-                    for ids in lists)
+                (ids_a, bounds_a), (ids_b, bounds_b) = _agreed((a, b), texts[first:last])
                 ends_a, ends_b = common_ends(np.cumsum(a.sizes[ids_a]), np.cumsum(b.sizes[ids_b]))
                 # each group's tokens of A stand before its tokens of B
                 group_a = np.searchsorted(ends_a, np.arange(len(ids_a)))

@@ -58,6 +58,12 @@ def test_alignment_of_odd_texts(spark):
     assert align_tokens(docs.where("false"), A, B).count() == 0
 
 
+def test_very_long_runs_of_blanks(spark):
+    docs = spark.createDataFrame([(1, "a" + "\n" * 1_500_000 + "b")], "doc_id long, text string")
+    row = align_tokens(docs, A, B).first()
+    assert row.n_a > 2 and row.n_b > 2 and row.n_groups > 2
+
+
 @pytest.mark.parametrize("piece", [1, 3, 256])
 def test_pieces_of_any_length_find_the_same_common_ends(piece):
     draw = np.random.default_rng(piece)
