@@ -27,6 +27,8 @@ is known to be small it is a broadcast left join plus an anti join against the
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -180,6 +182,24 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     return joined.select(*[F.coalesce(F.col(f"s_{k}"), F.col(f"t_{k}")).alias(k) for k in keys], *values)
 
 
+def upsert_logged(target: DataFrame, source: DataFrame, keys: Sequence[str],
+                  columns: Sequence[str] | None = None, update: str = "all") -> DataFrame:
+    """The rows of :func:`upsert` with what became of each: ``_change`` is 'insert', 'update' or
+    null (left as it was), and ``_old_<column>`` holds an updated row's values before."""
+    _check_mode(update)
+    columns = _value_columns(source, keys, columns)
+    aligned = align(target, source, keys, columns)
+    both = F.col("in_source") & F.col("in_target")
+    updated = both & reduce(or_, [flag for _, flag in _diff_flags(columns)], F.lit(False))
+    matched = first_diff_values(columns) if update == "first_diff" else [F.col(f"s_{c}") for c in columns]
+    return aligned.select(
+        *keys,
+        *[F.when(both, v).when(F.col("in_source"), F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c)
+          for c, v in zip(columns, matched)],
+        F.when(~F.col("in_target"), "insert").when(updated, "update").alias("_change"),
+        *[F.when(updated, F.col(f"t_{c}")).alias(f"_old_{c}") for c in columns])
+
+
 def upsert_with_passes(target: DataFrame, source: DataFrame, keys: Sequence[str],
                        columns: Sequence[str] | None = None) -> DataFrame:
     """The fixpoint of repeated first-difference upserts, with the passes each row needed.
@@ -206,8 +226,9 @@ def key_buckets(source: DataFrame, bucket: Column) -> list[int]:
 
 
 def upsert_buckets(target: DataFrame, source: DataFrame, keys: Sequence[str], bucket_column: str,
-                   bucket: Column, columns: Sequence[str] | None = None, update: str = "all") -> DataFrame:
-    """The upsert restricted to the key buckets the source touches.
+                   bucket: Column, columns: Sequence[str] | None = None, update: str = "all",
+                   logged: bool = False) -> DataFrame:
+    """The upsert restricted to the key buckets the source touches (:func:`upsert_logged` if ``logged``).
 
     ``target`` is partitioned by ``bucket_column`` (a function ``bucket`` of the key,
     so a key never changes bucket). Only the touched buckets are read — the filter
@@ -217,5 +238,5 @@ def upsert_buckets(target: DataFrame, source: DataFrame, keys: Sequence[str], bu
     columns = _value_columns(source, keys, columns)
     touched = key_buckets(source, bucket)
     old = target.where(F.col(bucket_column).isin(touched)).select(*keys, *columns)
-    merged = upsert(old, source.select(*keys, *columns), keys, columns, update)
+    merged = (upsert_logged if logged else upsert)(old, source.select(*keys, *columns), keys, columns, update)
     return merged.withColumn(bucket_column, bucket)

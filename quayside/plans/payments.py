@@ -10,6 +10,7 @@ session's shared checkpoint folder and return what they read back from it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -258,8 +259,8 @@ def window_copy(spark: SparkSession, source_dir: str) -> DataFrame:
     return copy_window(warehouse, table(spark, source_dir, "payment"), MAY_2007)
 
 
-def apply_batch(warehouse: Warehouse, landing_at: str, name: str,
-                update: str = "first_diff", keys_verified: bool = False) -> dict[str, str]:
+def apply_batch(warehouse: Warehouse, landing_at: str, name: str, update: str = "first_diff",
+                keys_verified: bool = False, record: Callable[[DataFrame], None] | None = None) -> dict[str, str]:
     """One batch of the fact job: the landing version at ``landing_at``, mirrored into
     the batch table, then upserted into the fact table.
 
@@ -268,7 +269,11 @@ def apply_batch(warehouse: Warehouse, landing_at: str, name: str,
     named after ``name`` (see :meth:`Warehouse.step`), so a rerun continues where the
     stopped run left off. ``keys_verified`` says the landing version came from a
     checked load (keys present and unique); a mirror keeps the source's keys, so the
-    batch table needs no second check."""
+    batch table needs no second check.
+
+    ``record``, for key-bucketed fact tables, is given the new rows of the touched buckets
+    with what became of each (see :func:`merge.upsert_logged`) before anything is committed;
+    what it stores therefore belongs to the same, resumable load."""
     landing = conform(warehouse.read_version(landing_at), PAYMENT)
     if not keys_verified:
         require_unique_keys(landing, PAYMENT_KEYS, "stage.payment_tmp")
@@ -285,6 +290,8 @@ def apply_batch(warehouse: Warehouse, landing_at: str, name: str,
                                     update=update), PAYMENT)
 
     buckets = warehouse.bucketing("stage.payment")
+    if buckets is None and record is not None:
+        raise ValueError("changes are recorded for key-bucketed fact tables only")
     if buckets is None:
         fact_at = warehouse.step(name, "stage.payment", fact)
         locations = {"landing.payment": landing_at, "stage.payment_tmp": batch_at, "stage.payment": fact_at}
@@ -296,11 +303,13 @@ def apply_batch(warehouse: Warehouse, landing_at: str, name: str,
     def fact_buckets() -> DataFrame:
         source = conform(warehouse.read_version(batch_at), PAYMENT)
         touched = merge.upsert_buckets(warehouse.table("stage.payment"), source, PAYMENT_KEYS, bucket_column,
-                                       key_bucket(key, width), PAYMENT_VALUES, update=update)
+                                       key_bucket(key, width), PAYMENT_VALUES, update=update, logged=record is not None)
         return touched.select(*[F.col(c).cast(PAYMENT.type_of(c)) for c in PAYMENT.columns],
-                              F.col(bucket_column).cast("bigint"))
+                              *[c for c in touched.columns if c.startswith("_")], F.col(bucket_column).cast("bigint"))
 
     fact_at = warehouse.step(name, "stage.payment", fact_buckets, partition_by=[bucket_column])
+    if record is not None:
+        record(warehouse.read_version(fact_at))
     locations = {"landing.payment": landing_at, "stage.payment_tmp": batch_at}
     warehouse.commit(locations)
     warehouse.commit_buckets("stage.payment", fact_at, bucket_column)
