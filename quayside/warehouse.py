@@ -10,10 +10,15 @@ per table is assumed.
 
 Zones map to catalog databases (``landing``, ``stage``), optionally prefixed so that
 several warehouses can share one session.
+
+Spark's catalog may end with the session. :meth:`Warehouse.save` therefore records where all
+tables stand, as one small file under the root, and :meth:`Warehouse.open` finds them there.
+What a run changes is seen by later sessions all at once when it saves, or not at all.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
@@ -37,6 +42,11 @@ class LoadRejected(Exception):
         super().__init__(f"load into {table} rejected: {detail}")
 
 
+# Where each table stood when a run was saved; ``buckets`` and ``bucketing`` are for key-bucketed tables.
+RECORD_SCHEMA = ("saved bigint, table_name string, format string, location string, columns string, "
+                 "bucketing struct<key string, width bigint, bucket_column string>, buckets map<bigint, string>")
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -59,12 +69,49 @@ class Warehouse:
         self.namespace_prefix = namespace_prefix
         self._zones: set[str] = set()
         self._schemas: dict[str, T.StructType] = {}
+        self._records: dict[str, dict] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
         """A new empty warehouse in its own folder and catalog namespace."""
         return cls(spark, fresh_dir(spark, label), f"w{uuid.uuid4().hex[:10]}_")
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The warehouse under ``root`` as it was last saved, by any session; a new one if it
+        never was. Its tables get names of their own in this session's catalog."""
+        warehouse = cls(spark, root, f"w{uuid.uuid4().hex[:10]}_")
+        if warehouse.path_exists(warehouse.path("saved")):
+            saved = spark.read.schema(RECORD_SCHEMA).parquet(warehouse.path("saved"))
+            for record in saved.where(F.col("saved") == saved.select(F.max("saved")).scalar()).collect():
+                warehouse._restore(record.asDict(recursive=True))
+        return warehouse
+
+    def _restore(self, record: dict) -> None:
+        table, columns = record["table_name"], T.StructType.fromJson(json.loads(record["columns"]))
+        self.create_zone(table.split(".", 1)[0])
+        if record["format"] == "csv":
+            self.point_csv(table, record["location"], columns.names)
+        elif record["bucketing"] is None:
+            self._create(table, record["location"], columns)
+        else:
+            self.create_bucketed(table, columns, **record["bucketing"])
+            self._switch_buckets(table, record["buckets"], record["bucketing"]["bucket_column"])
+
+    def save(self) -> None:
+        """Record where every table stands now, for later sessions. All tables are in one file,
+        so a reader finds the state of one save or of the next, never a mix."""
+        place = self.path("saved")
+        number = 1
+        if self.path_exists(place):
+            number += self.spark.read.schema(RECORD_SCHEMA).parquet(place).agg(F.max("saved")).first()[0]
+        rows = [{"saved": number, "table_name": table, "bucketing": None, "buckets": None, **record}
+                for table, record in self._records.items()]
+        self.spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(place)
+
+    def _note(self, table: str, location: str, schema: T.StructType, file_format: str = "parquet", **more) -> None:
+        self._records[table] = {"format": file_format, "location": location, "columns": schema.json(), **more}
+
     # -- names -------------------------------------------------------------------------
 
     def database(self, zone: str) -> str:
@@ -132,6 +179,7 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         self.spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet LOCATION '{location}'")
         self.spark.catalog.refreshTable(qualified)
+        self._note(table, location, schema)
 
     def _point(self, table: str, location: str, replace: bool, schema: T.StructType | None = None) -> None:
         """Point ``table`` at ``location``: a catalog update when the schema is unchanged,
@@ -148,6 +196,7 @@ class Warehouse:
             qualified = self.qualified(table)
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(qualified)
+            self._note(table, location, schema)
         else:
             self._create(table, location, schema)
         self._schemas[f"table:{table}"] = schema
@@ -286,6 +335,8 @@ class Warehouse:
                        f"TBLPROPERTIES ('bucket.key'='{key}', 'bucket.width'='{int(width)}', "
                        f"'bucket.column'='{bucket_column}')")
         self._schemas[f"table:{table}"] = schema
+        self._note(table, self.path(zone, name, "buckets"), schema, buckets={},
+                   bucketing={"key": key, "width": width, "bucket_column": bucket_column})
         return True
 
     def bucketing(self, table: str) -> tuple[str, str, int] | None:
@@ -307,10 +358,13 @@ class Warehouse:
         buckets = sorted({int(path.split(marker, 1)[1].split("/", 1)[0])
                           for path in self.spark.read.parquet(location).inputFiles() if marker in path}) \
             if self.has_files(location) else []
+        self._switch_buckets(table, {bucket: f"{location}/{bucket_column}={bucket}" for bucket in buckets}, bucket_column)
+        return buckets
+
+    def _switch_buckets(self, table: str, folders: dict[int, str], bucket_column: str) -> None:
         qualified = self.qualified(table)
         existing = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
-        for bucket in buckets:
-            folder = f"{location}/{bucket_column}={bucket}"
+        for bucket, folder in folders.items():
             if f"{bucket_column}={bucket}" in existing:
                 self.spark.sql(f"ALTER TABLE {qualified} PARTITION ({_quote(bucket_column)}={bucket}) "
                                f"SET LOCATION '{folder}'")
@@ -318,7 +372,8 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {qualified} ADD PARTITION ({_quote(bucket_column)}={bucket}) "
                                f"LOCATION '{folder}'")
         self.spark.catalog.refreshTable(qualified)
-        return buckets
+        if table in self._records:
+            self._records[table]["buckets"].update(folders)
 
     def has_files(self, location: str) -> bool:
         """Whether ``location`` holds any Parquet data files."""
@@ -355,6 +410,7 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         self.spark.sql(f"CREATE TABLE {qualified} ({ddl}) USING csv "
                        f"OPTIONS ({options}) LOCATION '{location}'")
+        self._note(table, location, T.StructType([T.StructField(c, T.StringType()) for c in columns]), "csv")
 
     def append(self, table: str, df: DataFrame) -> DataFrame:
         """Add rows to a table as new files of its current version.
