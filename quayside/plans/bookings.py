@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quayside.functions.booking import convert_currency, normalize_dates
 from quayside.operators.joins import lookup_join, unmatched_flags
 from quayside.plans.common import table
-from quayside.sources.csv import read_csv_inferred, write_csv
+from quayside.sources.csv import inferred_types, read_csv_inferred, write_csv
 from quayside.session import run_id
 from quayside.spec import BOOKING_RECORD
 from quayside.warehouse import Warehouse
@@ -137,12 +136,13 @@ def booking_record_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def booking_csv_inferred(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The booking feed through headed CSV and back, with inferred types. Dates in mixed
-    layouts stay text."""
+    """The booking feed through headed CSV and back, with inferred types. Text stays text,
+    dates and digits included."""
     warehouse = Warehouse.fresh(spark, "booking-csv-inferred")
     location = warehouse.path("processed", "booking")
-    write_csv(table(spark, source_dir, "booking").select(*BOOKING_COLUMNS), location, mode="errorifexists")
-    reread = read_csv_inferred(spark, location, overrides={"booking_date": T.StringType()})
+    feed = table(spark, source_dir, "booking").select(*BOOKING_COLUMNS)
+    write_csv(feed, location, mode="errorifexists")
+    reread = read_csv_inferred(spark, location, overrides=inferred_types(feed.schema))
     return reread.select(*BOOKING_COLUMNS)
 
 

@@ -229,24 +229,51 @@ def payment_sequence_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_rows(warehouse)
 
 
+def key_bits(rows: DataFrame, key: str) -> DataFrame:
+    """The whole-number keys of ``rows`` as bitmaps (bucket, bits): a bit for each key, 32,768
+    neighbouring ones to a bitmap."""
+    return (rows.groupBy(F.bitmap_bucket_number(F.col(key)).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col(key))).alias("bits")))
+
+
+def stored_key_bits(warehouse: Warehouse, target: str, key: str, stored: int) -> DataFrame:
+    """The key index of ``target``, made anew if it does not cover just the ``stored`` rows, as
+    after a run that stopped between appending rows and indexing them."""
+    index = f"{target}_{key}_index"
+    covered = warehouse.table(index).agg(F.sum(F.bitmap_count("bits"))).first()[0] or 0 if warehouse.exists(index) else -1
+    if covered != stored:
+        return warehouse.publish(index, key_bits(warehouse.table(target), key))
+    return warehouse.table(index)
+
+
 def append_batches(warehouse: Warehouse, lines: DataFrame, spec: TableSpec, target: str) -> list[dict]:
     """Append accepted batches in extraction order without emptying ``target``; a batch
     whose key is already stored is rejected whole. Returns the stored count after each
-    batch."""
+    batch.
+
+    Stored keys are looked up in an index of exact bitmaps, so an append never reads the
+    table. Two sets of keys share one exactly if their joint bitmaps hold fewer bits than
+    both apart. The table has one key column, of whole numbers."""
     schema = T.StructType([T.StructField("batch_id", T.IntegerType()), *spec.schema.fields])
     warehouse.create_table(target, schema)
-    keys = list(spec.keys)
+    (key,) = spec.keys
     staged_at = stage_lines(warehouse, lines, spec, target.split(".", 1)[1])
     order, audit = staged_verdicts(warehouse, staged_at, spec)
     stored = warehouse.count(target)
+    index = stored_key_bits(warehouse, target, key, stored)
     report = []
     for batch_id in order:
         ok = audit[batch_id]["accepted"]
         if ok:
             rows = warehouse.read_version(batch_folder(staged_at, batch_id)).select(*spec.columns)
-            ok = rows.join(warehouse.table(target).select(*keys), keys, "left_semi").limit(1).count() == 0
+            joint = index.union(key_bits(rows, key)).groupBy("bucket").agg(
+                F.bitmap_or_agg("bits").alias("bits"), F.sum(F.bitmap_count("bits")).alias("_apart"))
+            joint_at = warehouse.stage(f"{target}_{key}_index", joint)
+            ok = warehouse.read_version(joint_at).where(F.bitmap_count("bits") < F.col("_apart")).isEmpty()
             if ok:
                 warehouse.append(target, rows.withColumn("batch_id", F.lit(batch_id).cast("int")))
+                warehouse.commit({f"{target}_{key}_index": joint_at})
+                index = warehouse.table(f"{target}_{key}_index")
                 stored += audit[batch_id]["lines"]
         report.append({"batch_id": batch_id, "appended": ok, "stored_rows": stored})
     return report

@@ -15,6 +15,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.operators import merge
 from quayside.operators.checks import require_unique_keys
@@ -22,7 +23,7 @@ from quayside.operators.windows import month_start_rows, month_windows
 from quayside.plans.common import (BACKFILL_FROM, BACKFILL_MONTHS, MARCH_2007, MAY_2007,
                                    PAYMENT_KEYS, PAYMENT_VALUES, payment_window, table)
 from quayside.plans.loading import checked_version, conform, extract_csv, provision, read_extract
-from quayside.sources.csv import read_csv_inferred, read_csv_text, write_csv
+from quayside.sources.csv import inferred_types, read_csv_inferred, read_csv_text, write_csv
 from quayside.session import run_id
 from quayside.spec import PAYMENT
 from quayside.warehouse import Warehouse
@@ -247,9 +248,10 @@ def copy_window(warehouse: Warehouse, payment: DataFrame, window: tuple[datetime
     with names from its header and inferred types; the table takes that schema."""
     location = warehouse.path("processed", run_id("payment_window"))
     write_csv(payment_window(payment, window).select(*PAYMENT.columns), location, mode="errorifexists")
-    reread = read_csv_inferred(warehouse.spark, location)
-    if reread.isEmpty():  # nothing to infer types from
-        reread = conform(reread, PAYMENT)
+    types = inferred_types(PAYMENT.schema)
+    reread = read_csv_inferred(warehouse.spark, location, multi_line=False, overrides=types)
+    if not reread.columns:  # an empty window leaves no file with a header
+        reread = warehouse.spark.createDataFrame([], T.StructType([T.StructField(c, t) for c, t in types.items()]))
     return warehouse.publish(target, reread, replace_schema=True)
 
 

@@ -70,6 +70,14 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str], multi_line
     return read_csv_by_position(spark, path, schema, multi_line=multi_line)
 
 
+def inferred_types(schema: T.StructType) -> dict[str, T.DataType]:
+    """The types that columns of these types have after a trip through text: whole numbers
+    are bigint, decimals double. Used as ``overrides``, they also hold where a column's text
+    would suggest another type, or is missing altogether."""
+    kinds = {T.ByteType: T.LongType(), T.ShortType: T.LongType(), T.IntegerType: T.LongType(), T.DecimalType: T.DoubleType()}
+    return {f.name: kinds.get(type(f.dataType), f.dataType) for f in schema.fields}
+
+
 def _widen(data_type: T.DataType) -> T.DataType:
     if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType)):
         return T.LongType()
