@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.llm.arrays import covered, gram_hashes, run_hashes, slices, word_bounds
-from quayside.llm.repeats import KEY, identified, owners, repeated, with_places
+from quayside.llm.repeats import HASHES, KEY, bucket_count, hash_parcels, identified, place_lists, repeated_places, with_places
 from quayside.sources.tables import read_table
 
 WINDOW = 35
@@ -23,13 +23,7 @@ PERIOD = 21
 COVER = (0, 1, 4, 14, 16)  # every residue modulo the period is a difference of two of these
 
 
-def _column(batch: pa.RecordBatch, field: str) -> tuple[np.ndarray, np.ndarray]:
-    """Row bounds and one field's values of the places column."""
-    places = batch.column("places").fill_null([])
-    return np.r_[0, np.cumsum(places.value_lengths().to_numpy())], places.flatten().field(field).to_numpy()
-
-
-def _anchors(docs: DataFrame, window: int) -> DataFrame:
+def _anchors(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     span = window - PERIOD + 1
     cover = np.isin(np.arange(PERIOD), COVER)
 
@@ -41,36 +35,31 @@ def _anchors(docs: DataFrame, window: int) -> DataFrame:
                 grams = gram_hashes(run_hashes(texts.data, starts, ends), span)
                 at = np.arange(len(grams)) - first[owner[:len(grams)]]
                 use = np.flatnonzero(cover[at % PERIOD] & (owner[:len(grams)] == owner[span - 1:][:len(grams)]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(grams[use].view(np.int64)), *owners(batch, texts.first + owner[use]),
-                     pa.array(at[use], pa.int32())], ["anchor", *KEY, "at"])
+                yield from hash_parcels(batch, texts.first + owner[use], at[use], grams[use], grams[use] >> np.uint64(20), buckets)
 
-    return docs.select(*KEY, "text").mapInArrow(run, "anchor long, doc_id long, text_id long, at int")
+    return docs.select(*KEY, "text").mapInArrow(run, HASHES)
 
 
-def _windows(docs: DataFrame, window: int) -> DataFrame:
-    """Hashes of all windows that contain one of their text's ``places``."""
+def _windows(docs: DataFrame, window: int, buckets: int) -> DataFrame:
+    """Hashes of all windows that contain an anchor in ``at``. A second hash chooses the bucket,
+    so that windows count as equal only if both agree."""
     reach = PERIOD - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, anchors = _column(batch, "at")
             for texts in slices(batch.column("text")):
                 starts, ends, first = word_bounds(texts)
                 owner = np.repeat(np.arange(len(texts)), np.diff(first))
-                found = slice(rows[texts.first], rows[texts.first + len(texts)])
-                text = np.repeat(np.arange(len(texts)), np.diff(rows[texts.first: texts.first + len(texts) + 1]))
-                low = np.maximum(anchors[found] - reach, 0) + first[text]
-                near = covered(low, anchors[found] + first[text] - low + 1, len(starts))
+                text, anchors = place_lists(batch, texts.first, len(texts), "at")
+                low = np.maximum(anchors - reach, 0) + first[text]
+                near = covered(low, anchors + first[text] - low + 1, len(starts))
                 words = run_hashes(texts.data, starts, ends)
                 grams = gram_hashes(words, window)
                 use = np.flatnonzero(near[:len(grams)] & (owner[:len(grams)] == owner[window - 1:][:len(grams)]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(grams[use].view(np.int64)), pa.array(gram_hashes(words, window, 1)[use].view(np.int64)),
-                     *owners(batch, texts.first + owner[use]), pa.array(use - first[owner[use]], pa.int32())],
-                    ["hash_a", "hash_b", *KEY, "at"])
+                yield from hash_parcels(batch, texts.first + owner[use], use - first[owner[use]], grams[use],
+                                        gram_hashes(words, window, 1)[use], buckets)
 
-    return docs.mapInArrow(run, "hash_a long, hash_b long, doc_id long, text_id long, at int")
+    return docs.mapInArrow(run, HASHES)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -79,24 +68,26 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     ``docs`` has (doc_id, text); other columns are ignored. Words are runs of characters
     between blanks; windows are judged on the input, and no copy is spared. Returns doc_id,
     ``kept_text`` (kept words joined by one space), ``n_words`` and ``n_removed``. A null text
-    is empty. Rows that share a doc_id must share their text: they count as repeats. Rows
-    without a doc_id may have any text.
+    is empty. Every row counts, so the text of a repeated row repeats. Rows that share a
+    doc_id, or have none, may have any text.
     """
     if window < PERIOD:
         raise ValueError(f"a window must have at least {PERIOD} words")
     docs = identified(docs)
-    near = with_places(docs, repeated(_anchors(docs, window), ["anchor"]), ["at"], "inner")
-    found = repeated(_windows(near, window), ["hash_a", "hash_b"])
+    buckets = bucket_count(docs)
+    near = with_places(docs, repeated_places(_anchors(docs, window, buckets)), ["at"], "inner")
+    found = repeated_places(_windows(near, window, buckets))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places = _column(batch, "at")
             for texts in slices(batch.column("text")):
                 starts, ends, first = word_bounds(texts)
+                owner, places = place_lists(batch, texts.first, len(texts), "at")
+                rows = np.searchsorted(owner, np.arange(len(texts) + 1))
                 kept, removed = [], []
                 for i in range(len(texts)):
                     low, high = first[i], first[i + 1]
-                    at = places[rows[texts.first + i]: rows[texts.first + i + 1]]
+                    at = places[rows[i]: rows[i + 1]]
                     text = texts.data[texts.bounds[i]: texts.bounds[i + 1]].tobytes()
                     if not len(at):
                         kept.append(b" ".join(text.split()))

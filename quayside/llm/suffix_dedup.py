@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from quayside.llm.arrays import BASE, Texts, covered, mix, run_hashes, slices
 from quayside.llm.linking import stored
-from quayside.llm.repeats import KEY, identified, owners, repeated, with_places
+from quayside.llm.repeats import (KEY, bucket_count, buckets, gather, heads, identified, key_numbers, lists, owners, parcels,
+                                  place_lists, with_places)
 from quayside.sources.tables import read_table
 
 THRESHOLD = 100
@@ -75,58 +76,105 @@ def _spans(texts: Texts, threshold: int) -> tuple[np.ndarray, ...]:
     return text, first - texts.bounds[text], count, ranks[chosen[first]]
 
 
-def _representatives(docs: DataFrame, threshold: int) -> DataFrame:
+SPANS = "rank array<long>, span_rank array<int>, doc_id array<long>, text_id array<long>, start array<int>, strings array<int>"
+FOUND = "doc_id long, text_id long, start array<int>, size array<int>, rank array<long>, parts array<long>"
+
+
+def _later(rank: np.ndarray, span_rank: np.ndarray, place: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The first of all equal spans, and those that come after it. A row that is there twice
+    gives the same span at the same place, which is neither."""
+    order = np.lexsort((*place[::-1], span_rank, rank))
+    first = heads(rank[order], span_rank[order])
+    origin = np.repeat(first, np.diff(np.append(first, len(order))))
+    after = np.any([p[order] != p[order][origin] for p in place], axis=0)
+    return order[first], order[after]
+
+
+def _representatives(docs: DataFrame, threshold: int, count: int) -> DataFrame:
+    """Spans and the ranks of their representatives, dealt into buckets. A span that has come
+    before in the same slice is sent with rank 0: it is known to repeat."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch.column("text")):
-                text, start, count, rank = _spans(texts, threshold)
+                text, start, strings, rank = _spans(texts, threshold)
+                if not len(text):
+                    continue
                 low = texts.bounds[text] + start
-                whole = run_hashes(texts.data, low, low + count + threshold - 1)
+                whole = run_hashes(texts.data, low, low + strings + threshold - 1).astype(np.uint32)
+                keys = owners(batch, texts.first + text)
+                first, after = _later(rank, whole, (*key_numbers(keys), start))
+                bucket = (rank >> np.uint64(20)) % np.uint64(count)
+                for use, sent, to in ((np.sort(first), rank, bucket), (np.sort(after), np.zeros_like(rank), np.full_like(bucket, bucket[-1]))):
+                    if len(use):
+                        yield parcels(to[use], ["rank", "span_rank", *KEY, "start", "strings"],
+                                      [sent[use].view(np.int64), whole[use].view(np.int32), *(k.take(pa.array(use)) for k in keys),
+                                       start[use].astype(np.int32), strings[use].astype(np.int32)])
+
+    return docs.select(*KEY, "text").mapInArrow(run, f"bucket int, {SPANS}")
+
+
+def _shared_spans(spans: DataFrame, threshold: int) -> DataFrame:
+    """Places of spans that have come before (``rank`` is null), and one span of each kind whose
+    representative other spans share, to be looked at string by string in ``parts`` places."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in buckets(batches):
+            rank, whole, start, strings = (found[c].to_numpy() for c in ("rank", "span_rank", "start", "strings"))
+            doc, text = key_numbers(found)
+            sent = np.flatnonzero(rank)
+            first, after = _later(rank[sent], whole[sent], (doc[sent], text[sent], start[sent]))
+            first, after = sent[first], np.append(sent[after], np.flatnonzero(rank == 0))
+            groups = heads(rank[first])  # ``first`` is in the order of ranks
+            kinds = np.diff(np.append(groups, len(first)))
+            kinds = np.repeat(kinds, kinds)
+            first, kinds = first[kinds > 1], kinds[kinds > 1]
+            for use, size, more in ((after, strings[after] + threshold - 1, None),
+                                    (first, strings[first], (rank[first], -(-kinds // PART_SPANS)))):
+                order = np.lexsort((start[use], text[use], doc[use]))
+                use, size = use[order], size[order].astype(np.int32)
+                runs = heads(doc[use], text[use])
+                lone = pa.array(use[runs])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rank.view(np.int64)), pa.array(whole.view(np.int64)),
-                     *owners(batch, texts.first + text), pa.array(start, pa.int32()), pa.array(count, pa.int32())],
-                    ["rank", "span_rank", *KEY, "start", "strings"])
+                    [*(found[c].take(lone) for c in KEY), lists(start[use], runs), lists(size, runs),
+                     *(lists(x[order], runs) if more else pa.nulls(len(runs), pa.list_(pa.int64())) for x in more or (None, None))],
+                    [*KEY, "start", "size", "rank", "parts"])
 
-    return docs.select(*KEY, "text").mapInArrow(
-        run, "rank long, span_rank long, doc_id long, text_id long, start int, strings int")
-
-
-def _fields(batch: pa.RecordBatch, texts: Texts, *fields: str) -> tuple[np.ndarray, ...]:
-    """The text and the named fields of the places of a slice, without places past the end."""
-    places = batch.column("places").slice(texts.first, len(texts)).fill_null([])
-    text = np.repeat(np.arange(len(texts)), places.value_lengths().to_numpy())
-    values = places.flatten()
-    return text, *(values.field(f).to_numpy() for f in fields)
+    return gather(spans).mapInArrow(run, FOUND)
 
 
 def _ranked_strings(docs: DataFrame, threshold: int) -> DataFrame:
-    """Ranks of the single strings of spans, a row for each span and part: equal strings
-    have the same representative and fall into the same one of its ``parts``."""
+    """What tells the single strings of spans apart. Strings that all meet in one place are sent
+    as the bytes they cover; where there are several parts, each gets the ranks of its own."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch.column("text")):
-                text, rank, parts, start, count = _fields(batch, texts, "rank", "parts", "start", "strings")
-                ranks = prefix_ranks(texts.data, threshold, OTHER_BASE)
-                span = np.repeat(np.arange(len(count)), count)
-                nth = np.arange(len(span)) - np.repeat(np.cumsum(count) - count, count)
+                text, rank, parts, start, count = place_lists(batch, texts.first, len(texts), "rank", "parts", "start", "size")
                 low = texts.bounds[text] + start
-                inside = low[span] + nth < len(ranks)
-                span, nth = span[inside], nth[inside]
+                one = np.flatnonzero(parts == 1)
+                sizes = count[one].astype(np.int64) + threshold - 1
+                ends = np.cumsum(sizes)
+                data = texts.data[np.arange(sizes.sum()) + np.repeat(low[one] - ends + sizes, sizes)]
+                covers = pa.BinaryArray.from_buffers(pa.binary(), len(one), [None, pa.py_buffer(np.r_[0, ends].astype(np.int32)), pa.py_buffer(data)])
+                names = ["rank", "part", *KEY, "start", "covers", "nth", "ranks"]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rank[one]), pa.array(np.zeros(len(one), np.int64)), *owners(batch, texts.first + text[one]), pa.array(start[one]),
+                     covers, pa.nulls(len(one), pa.list_(pa.int32())), pa.nulls(len(one), pa.list_(pa.int64()))], names)
+                many = np.flatnonzero(parts > 1)
+                if not len(many):
+                    continue
+                ranks = prefix_ranks(texts.data, threshold, OTHER_BASE)
+                span = np.repeat(many, count[many])
+                nth = np.arange(len(span)) - np.repeat(np.cumsum(count[many]) - count[many], count[many])
                 found = ranks[low[span] + nth]
                 part = (found % parts[span].astype(np.uint64)).astype(np.int64)
                 order = np.lexsort((nth, part, span))
                 span, nth, part, found = span[order], nth[order], part[order], found[order]
-                heads = np.flatnonzero(np.r_[True, (span[1:] != span[:-1]) | (part[1:] != part[:-1])][:len(span)])
-                bounds = pa.array(np.r_[heads, len(span)], pa.int32())
-                of = span[heads]
+                runs = heads(span, part)
+                of = span[runs]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rank[of]), pa.array(part[heads]), *owners(batch, texts.first + text[of]),
-                     pa.array(start[of]), pa.ListArray.from_arrays(bounds, pa.array(nth, pa.int32())),
-                     pa.ListArray.from_arrays(bounds, pa.array(found.view(np.int64)))],
-                    ["rank", "part", *KEY, "start", "nth", "ranks"])
+                    [pa.array(rank[of]), pa.array(part[runs]), *owners(batch, texts.first + text[of]), pa.array(start[of]),
+                     pa.nulls(len(of), pa.binary()), lists(nth.astype(np.int32), runs), lists(found.view(np.int64), runs)], names)
 
-    return docs.mapInArrow(
-        run, "rank long, part long, doc_id long, text_id long, start int, nth array<int>, ranks array<long>")
+    return docs.mapInArrow(run, "rank long, part long, doc_id long, text_id long, start int, covers binary, nth array<int>, ranks array<long>")
 
 
 def _later_strings(strings: DataFrame, threshold: int) -> DataFrame:
@@ -136,7 +184,12 @@ def _later_strings(strings: DataFrame, threshold: int) -> DataFrame:
         group, span, seen = None, None, set()
         for batch in batches:
             rows, starts, sizes = [], [], []
-            nths, ranks = batch.column("nth"), batch.column("ranks")
+            nths, ranks, covers = (batch.column(c) for c in ("nth", "ranks", "covers"))
+            covers = covers.cast(pa.large_binary()).fill_null(b"")
+            bounds = np.frombuffer(covers.buffers()[1], np.int64)[covers.offset: covers.offset + len(covers) + 1]
+            data = np.frombuffer(covers.buffers()[2] or b"", np.uint8)[bounds[0]: bounds[-1]]
+            inner = prefix_ranks(data, threshold, OTHER_BASE)
+            bounds = (bounds - bounds[0]).tolist()
             keys, places = (zip(*(batch.column(c).to_pylist() for c in columns))
                             for columns in (("rank", "part"), (*KEY, "start")))
             for i, (key, place) in enumerate(zip(keys, places)):
@@ -145,48 +198,41 @@ def _later_strings(strings: DataFrame, threshold: int) -> DataFrame:
                 elif place == span:
                     continue
                 span = place
-                own = ranks[i].values.to_numpy()
-                known = np.fromiter(map(seen.__contains__, own.tolist()), bool, len(own))
-                seen.update(own[~known].tolist())
+                covered_bytes = bounds[i + 1] - bounds[i]
+                own = (inner[bounds[i]: bounds[i + 1] - threshold + 1] if covered_bytes else ranks[i].values.to_numpy().view(np.uint64)).tolist()
+                known = np.fromiter(map(seen.__contains__, own), bool, len(own))
+                seen.update(own)
                 if known.any():
-                    at = nths[i].values.to_numpy()[known]
-                    heads = np.flatnonzero(np.r_[True, np.diff(at) != 1])
-                    tails = np.r_[heads[1:], len(at)] - 1
-                    rows += [i] * len(heads)
-                    starts.append(at[heads] + batch.column("start")[i].as_py())
-                    sizes.append(at[tails] - at[heads] + threshold)
+                    at = np.flatnonzero(known) if covered_bytes else nths[i].values.to_numpy()[known]
+                    first = np.flatnonzero(np.r_[True, np.diff(at) != 1])
+                    last = np.r_[first[1:], len(at)] - 1
+                    rows.append(i)
+                    starts.append((at[first] + place[-1]).astype(np.int32))
+                    sizes.append((at[last] - at[first] + threshold).astype(np.int32))
             if rows:
+                ends = np.cumsum([len(x) for x in starts])
                 yield pa.RecordBatch.from_arrays(
-                    [*owners(batch, rows), pa.array(np.concatenate(starts), pa.int32()),
-                     pa.array(np.concatenate(sizes), pa.int32())], [*KEY, "start", "size"])
+                    [*owners(batch, rows), *(lists(np.concatenate(x), np.r_[0, ends[:-1]]) for x in (starts, sizes))], [*KEY, "start", "size"])
 
     return (strings.repartition("rank", "part").sortWithinPartitions("rank", "part", *KEY, "start")
-            .mapInArrow(run, "doc_id long, text_id long, start int, size int"))
+            .mapInArrow(run, "doc_id long, text_id long, start array<int>, size array<int>"))
 
 
 def _repeated_places(docs: DataFrame, threshold: int) -> DataFrame:
-    """Start and size of what repeats an earlier string (doc_id, text_id, start, size)."""
+    """Start and size of what repeats an earlier string (doc_id, text_id, start, size), in lists."""
     if threshold <= PREFIX:
         raise ValueError(f"the threshold must be above {PREFIX} bytes")
-    spans = stored(repeated(_representatives(docs, threshold), ["rank"]), "spans")
-    kinds = spans.groupBy("rank", "span_rank").agg(
-        F.min(F.struct(*KEY, "start", "strings")).alias("first"), F.count("*").alias("uses"))
-    whole = (spans.join(kinds.where("uses > 1").select("rank", "span_rank", "first"), ["rank", "span_rank"])
-             .where(F.struct(*KEY, "start") > F.struct("first.doc_id", "first.text_id", "first.start"))
-             .select(*KEY, "start", (F.col("strings") + threshold - 1).alias("size")))
-    mixed = (kinds.groupBy("rank").agg(F.count("*").alias("kinds")).where("kinds > 1")
-             .select("rank", F.ceil(F.col("kinds") / PART_SPANS).alias("parts")))
-    near = with_places(docs, kinds.join(mixed, "rank").select("rank", "parts", "first.*"),
-                       ["rank", "parts", "start", "strings"], "inner")
+    found = stored(_shared_spans(_representatives(docs, threshold, bucket_count(docs)), threshold), "spans")
+    near = with_places(docs, found.where("rank is not null"), ["rank", "parts", "start", "size"], "inner")
     single = _later_strings(_ranked_strings(near, threshold), threshold)
-    return whole.union(single)
+    return found.where("rank is null").select(*KEY, "start", "size").union(single)
 
 
 def _cut(batch: pa.RecordBatch) -> Iterator[tuple[Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Slices without their places: texts, the bytes left and their bounds, and the bytes and
     runs removed from each text."""
     for texts in slices(batch.column("text")):
-        text, start, size = _fields(batch, texts, "start", "size")
+        text, start, size = place_lists(batch, texts.first, len(texts), "start", "size")
         low = np.minimum(texts.bounds[text] + start, texts.bounds[text + 1])
         gone = covered(low, np.minimum(size, texts.bounds[text + 1] - low), len(texts.data))
         opens = gone & ~np.r_[False, gone[:-1]]
@@ -202,9 +248,8 @@ def remove_repeated_strings(docs: DataFrame, threshold: int = THRESHOLD) -> Data
 
     ``docs`` has (doc_id, text); other columns are ignored. Returns doc_id, ``kept`` (the
     remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (runs of removed bytes). A null
-    text is empty. doc_id is a key: rows that share one must share their text, and are judged
-    as that one text. Rows without a doc_id come before all others, in an order of their own;
-    only those with equal texts are judged as one.
+    text is empty. A repeated row is judged as one text. Rows that share a doc_id but not their
+    text stand in an order of their own, and so do rows without one, which come before all others.
     """
     docs = identified(docs)
 
@@ -226,7 +271,7 @@ def replace_texts(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """``docs`` with all their columns and what ``remove_repeated_strings`` leaves of each
     text. Bytes of a character that a cut has parted are dropped; a null text stays null."""
     rest = [c for c in docs.columns if c not in ("doc_id", "text")]
-    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *rest).alias("rest"))
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(rest)]).alias("rest"))
     known = identified(packed, "rest")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,7 +285,7 @@ def replace_texts(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
 
     return (with_places(known, _repeated_places(identified(docs), threshold), ["start", "size"], "left", "rest")
             .mapInArrow(run, packed.schema)
-            .select(*[F.col(c) if c in ("doc_id", "text") else F.col("rest").getField(c).alias(c) for c in docs.columns]))
+            .select(*[F.col(c) if c in ("doc_id", "text") else F.col("rest").getField(f"c{rest.index(c)}").alias(c) for c in docs.columns]))
 
 
 def corpus_without_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
