@@ -1,8 +1,9 @@
 """Near-duplicate embeddings: Euclidean p-stable hashing, then exact cosines.
 
-Random projections of the normalised vectors are cut into cells of fixed width. Vectors
-of one label that share all cells of some table form candidate groups, in which
-``linking.link_within`` compares every pair in double precision.
+Random projections of the normalised vectors are cut into cells of fixed width. Only
+vectors of one label that share a cell of some table are compared, in double precision, cell
+by cell. A pair that meets in several tables counts in the first of them. Cells of different
+tables that hold the same vectors are one group, so that copies are not compared again and again.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ PROJECTIONS = 24
 WIDTH = 2.0
 
 
-def _matrix(payload: pd.Series) -> np.ndarray:
-    vectors = np.array(payload.to_list(), np.float64)
+def _matrix(vectors: list | np.ndarray) -> np.ndarray:
+    vectors = np.array(vectors, np.float64)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)  # squares of extreme values would overflow
     return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
 
@@ -41,7 +42,7 @@ def _cells(vectors: DataFrame) -> DataFrame:
                 shifts = draw.uniform(0, WIDTH, TABLES * PROJECTIONS)
                 for at in range(0, len(part), 1024):
                     rows = part.iloc[at: at + 1024]
-                    steps = np.floor((_matrix(rows["embedding"]) @ planes + shifts) / WIDTH).astype(np.int64)
+                    steps = np.floor((_matrix(rows["embedding"].to_list()) @ planes + shifts) / WIDTH).astype(np.int64)
                     labels = rows["label"].to_numpy().astype(np.uint64)
                     cells = mix(labels * BASE + np.uint64(size))[:, None] + np.arange(TABLES, dtype=np.uint64)
                     for k in range(PROJECTIONS):
@@ -70,23 +71,27 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     whole = stored(usable.groupBy("label", "embedding", *keys).agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
     members = usable.select("vec_id", *keys).join(whole.select("node", "copies", *keys), keys)
-    cells = _cells(whole.select(F.col("node").alias("vec_id"), "label", "embedding")).select(
-        "node", F.explode("cells").alias("cell"))
-    lowest = cells.groupBy("cell").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
-    met = components(cells.join(lowest, "cell").select(F.col("node").alias("a"), F.col("low").alias("b")))
-    grouped = met.union(met.select("component", "component").distinct()).toDF("node", "group")
-    payload = whole.join(grouped, "node").select("group", "node", "copies", F.col("embedding").alias("payload"))
+    cells = stored(_cells(whole.select(F.col("node").alias("vec_id"), "label", "embedding")), "cells")
+    met = cells.select("node", F.posexplode("cells").alias("table", "cell"))
+    alike = (met.groupBy("cell").agg(F.min("node").alias("low"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes"),
+                                     F.min("table").alias("table")).where("n > 1"))
+    groups = (alike.groupBy("low", "n", "nodes").agg(F.min(F.struct("table", "cell")).alias("first"))
+              .select(F.col("first.cell").alias("group"), F.col("first.table").alias("nth")))
+    inside = met.join(groups, F.col("cell") == F.col("group")).select("node", "group", "nth")
+    # a vector's payload: the number of the group's table, its cell in each table, its components
+    short = F.transform("cells", lambda c: c.bitwiseAND((1 << 52) - 1).cast("double"))
+    payload = inside.join(cells.join(whole, "node"), "node").select("group", "node", "copies", F.concat(
+        F.array(F.col("nth").cast("double")), short, F.col("embedding").cast("array<double>")).alias("payload"))
 
     def similar(payload: pd.Series) -> np.ndarray:
-        sizes = payload.map(len).to_numpy()
-        if (sizes == sizes[0]).all():
-            unit = _matrix(payload)
-            return unit @ unit.T >= cosine
-        links = np.zeros((len(payload), len(payload)), bool)
-        for size in np.unique(sizes):
-            rows = np.flatnonzero(sizes == size)
-            unit = _matrix(payload.iloc[rows])
-            links[np.ix_(rows, rows)] = unit @ unit.T >= cosine
+        rows = np.array(payload.to_list())  # a cell's vectors are of one length
+        unit, cells = _matrix(rows[:, TABLES + 1:]), rows[:, 1: TABLES + 1]
+        links = unit @ unit.T >= cosine
+        one, other = np.nonzero(np.triu(links, 1))
+        for at in range(0, len(one), 1 << 14):
+            a, b = one[at: at + (1 << 14)], other[at: at + (1 << 14)]
+            seen = (cells[a] == cells[b]).argmax(axis=1) != rows[0, 0]
+            links[a[seen], b[seen]] = links[b[seen], a[seen]] = False
         return links
 
     links = stored(link_within(payload, similar), "links")
