@@ -92,11 +92,11 @@ def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
 
 def _features(text: str, start: int, end: int, tokens: int) -> list[int]:
     """Hashed features of a candidate span as a whole."""
-    span = text[start:end][:200]
+    span = text[start:end]
     digits = _digits(span)
     shape = re.sub(r"a+", "a", re.sub(r"0+", "0", re.sub(r"[0-9]", "0", re.sub(r"[^\W\d_]", "a", span))))
     before = text[max(0, start - 20): start].split()
-    said = [f"shape {shape[:24]}", f"digits {len(digits)}", f"tokens {tokens}", f"ends {shape[:1]}{shape[-1:]}",
+    said = [f"shape {shape}", f"digits {len(digits)}", f"tokens {tokens}", f"ends {shape[:1]}{shape[-1:]}",
             f"luhn {len(digits) in range(14, 20) and luhn(digits)} {shape == '0'}",
             f"octets {span.count('.') == 3 and shape == '0.0.0.0' and _octets(span)}",
             f"before {before[-1].lower() if before else ''}"]

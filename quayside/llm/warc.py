@@ -57,18 +57,20 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
 
 
 def write_archive(records: Iterator[bytes], folder: str) -> tuple[str, int]:
-    """Write records to a new archive in ``folder``; its path and number of records. An
-    archive with too few records to build a dictionary from has none."""
+    """Write records to a new archive in ``folder``; its path and number of records. Where
+    records are too few to train a dictionary on, their own text is the dictionary."""
     first, size = [], 0
     for record in records:
         first.append(record)
         size += min(len(record), PIECE_BYTES)
         if size >= SAMPLE_BYTES:
             break
+    pieces = [record[:PIECE_BYTES] for record in first]
     try:
-        shared = zstandard.train_dictionary(DICTIONARY_BYTES, [record[:PIECE_BYTES] for record in first])
+        shared = zstandard.train_dictionary(DICTIONARY_BYTES, pieces)
     except zstandard.ZstdError:
-        shared = None
+        content = b"".join(pieces)[:DICTIONARY_BYTES]
+        shared = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if content else None
     packer = zstandard.ZstdCompressor(dict_data=shared)
     path, count = f"{folder}/{uuid.uuid4().hex}.warc.zst", 0
     store, place = fs.FileSystem.from_uri(path)
