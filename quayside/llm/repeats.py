@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 KEY = ["doc_id", "text_id"]
 BUCKET_BYTES = 16 << 20  # text whose hashes meet in one bucket
+LEAST_BUCKETS = 64  # so that a cluster shares the work on small inputs too
 
 
 def identified(docs: DataFrame, *more: str) -> DataFrame:
@@ -33,7 +34,7 @@ def identified(docs: DataFrame, *more: str) -> DataFrame:
 
 def bucket_count(docs: DataFrame) -> int:
     """How many buckets the hashes of ``docs`` need, by the size of their texts."""
-    return 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+    return max(LEAST_BUCKETS, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES)
 
 
 def owners(batch: pa.RecordBatch, rows: np.ndarray | list[int]) -> list[pa.Array]:
