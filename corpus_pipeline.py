@@ -25,12 +25,13 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep one row of each near-duplicate class: that with the smallest doc_id. A row without
     a doc_id is compared under a large one made from its text; without a word it stays."""
     made = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
-    keyed = docs.withColumn("row_key", F.coalesce("doc_id", F.when(F.col("text").rlike(r"\S"), made)))
-    single = stored(keyed.where("row_key is not null").dropDuplicates(["row_key", "text"]), "single-rows")
-    copies = (shingle_join.join_near_duplicates(single.select(F.col("row_key").alias("doc_id"), "text"))
-              .where("not kept").select(F.col("doc_id").alias("row_key")))
-    return single.join(copies, "row_key", "left_anti").select(*docs.columns).union(
-        keyed.where("row_key is null").select(*docs.columns))
+    key = f"{max(docs.columns, key=len)}_key"  # longer than any column's name, so new
+    keyed = docs.withColumn(key, F.coalesce("doc_id", F.when(F.col("text").rlike(r"\S"), made)))
+    single = stored(keyed.where(F.col(key).isNotNull()).dropDuplicates([key, "text"]), "single-rows")
+    copies = (shingle_join.join_near_duplicates(single.select(F.col(key).alias("doc_id"), "text"))
+              .where("not kept").select(F.col("doc_id").alias(key)))
+    return single.join(copies, key, "left_anti").select(*docs.columns).union(
+        keyed.where(F.col(key).isNull()).select(*docs.columns))
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
