@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.booking import convert_currency, normalize_dates
+from quayside.functions.booking import convert_currency, normalize_dates, parse_date_text
 from quayside.operators.joins import lookup_join, unmatched_flags
 from quayside.plans.common import table
 from quayside.sources.csv import inferred_types, read_csv_inferred, write_csv
@@ -153,3 +153,53 @@ def booking_revenue_by_hotel(spark: SparkSession, source_dir: str) -> DataFrame:
     return (record.groupBy("hotel_id", F.date_format("booking_date", "yyyy-MM").alias("month"), "currency")
             .agg(F.first("hotel_name").alias("hotel_name"), F.count("*").alias("bookings"),
                  F.countDistinct("client_id").alias("clients"), F.sum("booking_cost").alias("revenue")))
+
+
+def date_order(booking: DataFrame, writer: str = "hotel_id", text: str = "booking_date") -> DataFrame:
+    """What the slashed dates of each writer tell about their order: 13/05/2007 can only put
+    the day first, 05/13/2007 only the month; 04/05/2007 leaves it open.
+
+    The evidence is counts, so writers with very many rows are summed up before the shuffle,
+    and reports of several feeds can be added."""
+    slashed = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
+    read = booking.select(writer, text, parse_date_text(F.col(text), [(slashed, 3, 1, 2)]).alias("_month_first"),
+                          parse_date_text(F.col(text), [(slashed, 3, 2, 1)]).alias("_day_first"))
+    month, day = F.col("_month_first"), F.col("_day_first")
+    order = (F.when((F.col("month_first") > 0) & (F.col("day_first") > 0), "mixed").when(F.col("month_first") > 0, "month")
+             .when(F.col("day_first") > 0, "day").when(F.col("either_way") > 0, "open"))
+    return read.groupBy(writer).agg(
+        F.count_if(month.isNotNull() & day.isNull()).alias("month_first"), F.count_if(day.isNotNull() & month.isNull()).alias("day_first"),
+        F.count_if(month != day).alias("either_way"),
+        F.count_if(F.col(text).isNotNull() & day.isNull() & parse_date_text(F.col(text)).isNull()).alias("unreadable")).select(
+        writer, "month_first", "day_first", "either_way", order.alias("date_order"), "unreadable")
+
+
+def booking_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each hotel writes the month or the day first in its slashed booking dates."""
+    return date_order(table(spark, source_dir, "booking"))
+
+
+def shared_clients(guests: DataFrame) -> DataFrame:
+    """Pairs of hotels with clients in common, from (client_id, hotel_id) rows.
+
+    Clients with the same set of hotels are counted together first. Pairs are then made once
+    per set and added up before the shuffle, so what is sent follows the pairs of hotels,
+    not the clients."""
+    sets = (guests.groupBy("client_id").agg(F.array_sort(F.collect_set("hotel_id")).alias("hotels"))
+            .groupBy("hotels").agg(F.count("*").alias("clients")))
+    firsts = sets.select("hotels", "clients", F.explode("hotels").alias("hotel_a"))
+    pairs = (firsts.select("clients", "hotel_a", F.explode(F.filter("hotels", lambda h: h >= F.col("hotel_a"))).alias("hotel_b"))
+             .groupBy("hotel_a", "hotel_b").agg(F.sum("clients").alias("clients_both")))
+    size = pairs.where("hotel_a = hotel_b")  # a hotel with itself: all of its clients
+    sizes = [size.select(F.col("hotel_a").alias(f"hotel_{s}"), F.col("clients_both").alias(f"clients_{s}")) for s in "ab"]
+    either = F.col("clients_a") + F.col("clients_b") - F.col("clients_both")
+    return (pairs.where("hotel_a < hotel_b").join(sizes[0], "hotel_a").join(sizes[1], "hotel_b")
+            .select("hotel_a", "hotel_b", "clients_a", "clients_b", "clients_both", (F.col("clients_both") / either).alias("similarity")))
+
+
+def hotel_shared_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hotels booked by the same clients, as far as their bookings enter the booking record."""
+    guests = table(spark, source_dir, "booking").select("client_id", "hotel_id").distinct()
+    for name in ("client", "hotel"):
+        guests = guests.join(table(spark, source_dir, name).select(f"{name}_id"), f"{name}_id", "left_semi")
+    return shared_clients(guests)

@@ -4,7 +4,7 @@
 import pytest
 from compare import differences
 
-from quayside.plans import actors, bookings, extracts, payments
+from quayside.plans import actors, bookings, extracts, payments, repair
 from quayside.plans.reference_sql import reference_names, reference_sql
 from quayside.streaming import bookings as booking_stream
 from quayside.streaming import payments as payment_stream
@@ -57,6 +57,9 @@ JOBS = {
     "booking_record_constraint_report": bookings.booking_record_constraint_report,
     "booking_record_export": bookings.booking_record_export,
     "booking_csv_inferred": bookings.booking_csv_inferred,
+    "booking_date_order": bookings.booking_date_order,
+    "hotel_shared_clients": bookings.hotel_shared_clients,
+    "payment_fact_repair": repair.payment_fact_repair,
 }
 
 
