@@ -8,6 +8,7 @@ from quayside.plans import actors, bookings, extracts, payments, repair
 from quayside.plans.reference_sql import reference_names, reference_sql
 from quayside.streaming import bookings as booking_stream
 from quayside.streaming import payments as payment_stream
+from quayside.streaming import totals
 
 JOBS = {
     "payment_batch_alignment": payments.batch_alignment,
@@ -60,6 +61,7 @@ JOBS = {
     "booking_date_order": bookings.booking_date_order,
     "hotel_shared_clients": bookings.hotel_shared_clients,
     "payment_fact_repair": repair.payment_fact_repair,
+    "payment_extract_stream_totals": totals.payment_extract_stream_totals,
 }
 
 
