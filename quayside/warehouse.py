@@ -5,8 +5,8 @@ if the job fails, and a table cannot be overwritten from a plan that reads it. S
 write here *publishes*: the new rows go to a fresh version folder, the caller's checks
 run on what was written, and only then is the table repointed at the new folder with
 ``ALTER TABLE ... SET LOCATION``. A failure before the repoint leaves the previous
-version readable and unchanged. Old versions are kept; nothing is deleted. One writer
-per table is assumed.
+version readable and unchanged. Old versions are kept until :meth:`Warehouse.drop_unread`
+is asked to remove them. One writer per table is assumed.
 
 Zones map to catalog databases (``landing``, ``stage``), optionally prefixed so that
 several warehouses can share one session.
@@ -22,6 +22,7 @@ import json
 import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,17 @@ def visible(schema: T.StructType) -> T.StructType:
     return T.StructType([f for f in schema.fields if not f.name.startswith("_")])
 
 
+def _plain(path: str) -> str:
+    """A path without scheme and host, so that two spellings of one place are equal."""
+    return urlparse(path).path
+
+
+def _within(path: str, folders: set[str]) -> bool:
+    """Whether ``path`` is one of ``folders`` or lies below one."""
+    parts = path.split("/")
+    return any("/".join(parts[:n]) in folders for n in range(len(parts), 1, -1))
+
+
 def _fields(schema: T.StructType) -> list[tuple[str, T.DataType]]:
     return [(f.name, f.dataType) for f in schema.fields]
 
@@ -70,6 +82,7 @@ class Warehouse:
         self._zones: set[str] = set()
         self._schemas: dict[str, T.StructType] = {}
         self._records: dict[str, dict] = {}
+        self._written: set[str] = set()  # version folders that this object made
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
@@ -170,6 +183,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(location)
+        self._written.add(_plain(location))
         self._schemas[location] = T.StructType([f for f in df.schema.fields if f.name not in (partition_by or [])])
         return location
 
@@ -245,7 +259,10 @@ class Warehouse:
             location = self._write(df, table, partition_by, location)
         else:
             location = location or self._new_version_path(table)
+            new = not self.path_exists(location)
             writer(df, location)
+            if new:
+                self._written.add(_plain(location))
         if check is not None:
             check(self.spark.read.parquet(location))
         return location
@@ -314,6 +331,30 @@ class Warehouse:
             self.create_zone(table.split(".", 1)[0])
             self._point(table, location, replace=False)
 
+    # -- old versions ----------------------------------------------------------------------
+
+    def unread_folders(self, table: str) -> set[str]:
+        """Folders that hold files of earlier versions of ``table``, which no table reads now."""
+        read = {_plain(place) for record in self._records.values()
+                for place in [record["location"], *(record.get("buckets") or {}).values()]}
+        try:
+            files = (self.spark.read.format("text").option("recursiveFileLookup", True)
+                     .load(self.path(*table.split(".", 1))).inputFiles())
+        except AnalysisException:  # nothing was written yet
+            return set()
+        folders = {unquote(file).rsplit("/", 1)[0] for file in files}
+        return {folder for folder in folders if not _within(_plain(folder), read)}
+
+    def drop_unread(self, table: str) -> set[str]:
+        """Delete the earlier versions of ``table`` that this object wrote itself. Returns the
+        folders of those that other runs wrote: they stay, and are for their owner to remove."""
+        unread = self.unread_folders(table)
+        own = {folder for folder in unread if _within(_plain(folder), self._written)}
+        for folder in own:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        return unread - own
+
     # -- key-bucketed tables --------------------------------------------------------------
 
     def create_bucketed(self, table: str, schema: T.StructType, key: str, width: int,
@@ -358,9 +399,14 @@ class Warehouse:
         buckets = sorted({int(path.split(marker, 1)[1].split("/", 1)[0])
                           for path in self.spark.read.parquet(location).inputFiles() if marker in path}) \
             if self.has_files(location) else []
-        self._switch_buckets(table, {bucket: f"{location}/{bucket_column}={bucket}" for bucket in buckets}, bucket_column)
+        self.replace_buckets(table, location, buckets, bucket_column)
         return buckets
 
+    def replace_buckets(self, table: str, location: str, buckets: list[int], bucket_column: str = "key_bucket") -> None:
+        """Switch the given buckets to ``location``; one of which nothing was written there is
+        empty from then on."""
+        self._switch_buckets(table, {bucket: f"{location}/{bucket_column}={bucket}" for bucket in buckets}, bucket_column)
+
     def _switch_buckets(self, table: str, folders: dict[int, str], bucket_column: str) -> None:
         qualified = self.qualified(table)
         existing = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
@@ -398,6 +444,7 @@ class Warehouse:
         replacing the previous one for every reader. Returns the new folder."""
         location = self._new_version_path(table)
         write_csv(df, location, mode="errorifexists")
+        self._written.add(_plain(location))
         self.point_csv(table, location, df.columns)
         return location
 
