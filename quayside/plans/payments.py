@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from quayside.operators import merge
 from quayside.operators.checks import require_unique_keys
+from quayside.operators.ranks import with_rank
 from quayside.operators.windows import month_start_rows, month_windows
 from quayside.plans.common import (BACKFILL_FROM, BACKFILL_MONTHS, MARCH_2007, MAY_2007,
                                    PAYMENT_KEYS, PAYMENT_VALUES, payment_window, table)
@@ -220,9 +221,8 @@ def customer_monthly_payments(spark: SparkSession, source_dir: str) -> DataFrame
                .groupBy("customer_id", F.date_format("payment_date", "yyyy-MM").alias("month"))
                .agg(F.count("*").alias("payments"), F.sum("amount").cast("decimal(15,2)").alias("amount")))
     so_far = Window.partitionBy("customer_id").orderBy("month")
-    return monthly.select(
-        "*", F.sum("amount").over(so_far).cast("decimal(15,2)").alias("running_amount"),
-        F.rank().over(Window.partitionBy("month").orderBy(F.desc("amount"))).alias("rank_in_month"))
+    running = monthly.withColumn("running_amount", F.sum("amount").over(so_far).cast("decimal(15,2)"))
+    return with_rank(running, ["month"], "amount", "rank_in_month")
 
 
 def fact_upsert_converged(spark: SparkSession, source_dir: str) -> DataFrame:
